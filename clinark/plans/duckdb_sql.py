@@ -415,3 +415,8 @@ f AS (
     f"CAST(count(*) FILTER (WHERE r AND NOT l) AS BIGINT) AS right_only FROM {t}"
     for name, t in [("medications_conditions", "a"), ("gender", "b"), ("patients", "c"),
                     ("symptoms", "d"), ("encounters", "f")]))
+
+# Sinks read back equal their inputs.
+CSV_SINK_SQL = CLEAN_PATIENTS_SQL
+
+PARQUET_SINK_SQL = COMBINE_TABLES_SQL

@@ -16,8 +16,14 @@ from .operators.ordering import row_index as _row_index
 from .operators.quantiles import approx_quantile, exact_lower_quantile
 from .operators.sampling import train_test_split as _split
 from .operators.setops import union_by_name as _union
-from .plans import cleaning, combine, exploration, reports
+from .functions.dates import strict_iso_timestamp
+from .plans import cleaning, combine, exploration, jobs, reports
 from .schemas import CLEAN_SCHEMAS, RAW_TABLES
+from .session import ensure_checkpoint_dir, shared_work_dir
+from .sources.csv import csv_scan
+from .sources.csv import csv_sink as _csv_sink
+from .sources.parquet import parquet_scan as _parquet_read
+from .sources.parquet import parquet_sink as _parquet_sink
 from .tables import load_all_raw, load_raw
 
 
@@ -60,17 +66,57 @@ def clean_patient_gender(spark: SparkSession, folder: str) -> DataFrame:
     return _cleaned(spark, folder, "patient_gender")
 
 
-# Scans ------------------------------------------------------------------
+# Scans, sinks and parsing ------------------------------------------------
+
+def _out(spark: SparkSession, out: str | None, purpose: str) -> str:
+    if out is not None:
+        return out
+    ensure_checkpoint_dir(spark)
+    return shared_work_dir(spark, purpose)
+
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Raw encounters exactly as stored, with the declared schema."""
     return load_raw(spark, folder, "encounters")
 
 
+def csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write cleaned patients as CSV with headers (overwrite) and read the folder back."""
+    path = _out(spark, out, "csv_sink")
+    _csv_sink(_cleaned(spark, folder, "patients"), path)
+    return csv_scan(spark, path, CLEAN_SCHEMAS["patients"])
+
+
+def parquet_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the wide table as Parquet (overwrite) and read the folder back."""
+    path = _out(spark, out, "parquet_sink")
+    _parquet_sink(_wide(spark, folder), path)
+    return _parquet_read(spark, path)
+
+
+def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw medication START/STOP with their UTC instants; a malformed value fails the job."""
+    raw = load_raw(spark, folder, "medications")
+    return raw.select("START", "STOP", strict_iso_timestamp("START", "START").alias("start_ts"),
+                      strict_iso_timestamp("STOP", "STOP").alias("stop_ts"))
+
+
 # Wide table and joins ---------------------------------------------------
 
-def combine_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The 50-column wide table built from the six raw tables (lazy, not stored)."""
+def combine_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean and store the six tables, then build, store and return the wide table.
+
+    The cleaned tables are written under ``out/intermediate`` and read back,
+    the wide table under ``out/primary`` with a CSV export under
+    ``out/primary_csv``; each write replaces earlier output.
+    """
+    out_dir = _out(spark, out, "combine_tables")
+    jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False)
+    return jobs.combine_stored(spark, out_dir, csv_export=True)
+
+
+def wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table of the six raw tables as a lazy plan (nothing stored)."""
     return _wide(spark, folder)
 
 
