@@ -17,5 +17,6 @@ def format_share(percent: Column, count: Column, digits: int = 1) -> Column:
 
 
 def format_percent(percent: Column, digits: int = 2) -> Column:
-    """A percentage with a fixed number of decimals and a ``%`` sign."""
-    return F.format_string(f"%.{digits}f%%", F.bround(percent, digits))
+    """A percentage with a fixed number of decimals and a ``%`` sign; NULL stays NULL."""
+    text = F.format_string(f"%.{digits}f%%", F.bround(percent, digits))
+    return F.when(percent.isNotNull(), text)
