@@ -115,18 +115,21 @@ def left_join_chain(base: DataFrame, others: Sequence[DataFrame], keys: Sequence
                   others, base)
 
 
-def join_outcomes(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                  name: str) -> tuple[DataFrame, DataFrame]:
+def join_outcomes(left: DataFrame, right: DataFrame, keys: Sequence[str], name: str,
+                  split: bool = False,
+                  left_keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Full outer join plus a one-row frame counting its outcomes.
 
     Returns ``(joined, counts)`` where counts has join_name, output_rows,
     matched, left_only and right_only.  Presence markers ride along the
-    join, so the counts come from one aggregation over its output.
+    join, so the counts come from one aggregation over its output.  With
+    ``split`` the join runs as :func:`full_outer_join_split` (same rows).
     """
     keys = list(keys)
     lm = left.withColumn("__in_left", F.lit(True))
     rm = right.withColumn("__in_right", F.lit(True))
-    joined = lm.join(rm, on=keys, how="full")
+    joined = (full_outer_join_split(lm, rm, keys, left_keys) if split
+              else lm.join(rm, on=keys, how="full"))
     in_l = F.col("__in_left").isNotNull()
     in_r = F.col("__in_right").isNotNull()
     counts = joined.agg(

@@ -94,6 +94,16 @@ def exact_lower_quantile(df: DataFrame, column: str, q: float = 0.5,
     return QuantileResult(value, n)
 
 
+def exact_median(df: DataFrame, column: str) -> QuantileResult:
+    """Exact lower median (rank ceil(n/2)) of the non-NULL, non-NaN values."""
+    return exact_lower_quantile(df, column, 0.5)
+
+
+def impute_negative_median(df: DataFrame, column: str) -> DataFrame:
+    """Replace negatives with the column's exact lower median, taken over all rows."""
+    return impute_negative(df, column, exact_median(df, column).value)
+
+
 def approx_quantile(df: DataFrame, column: str, q: float = 0.5,
                     accuracy: int = 10_000) -> DataFrame:
     """One-row frame with an approximate quantile (rank error about n/accuracy) and n.

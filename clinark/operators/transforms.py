@@ -1,0 +1,67 @@
+"""DataFrame-level forms of the column functions, applied to named columns in place."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.dates import lenient_date, strict_iso_timestamp
+from ..functions.formatting import format_share as _format_share
+from ..functions.scores import SYMPTOM_NAMES, symptom_score
+from ..functions.text import collapse_whitespace as _collapse
+from ..functions.text import concat_label as _concat_label
+from ..functions.text import lower_id, title_case_spaces
+
+
+def _q(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def _replace(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    return df.select([exprs[c].alias(c) if c in exprs else _q(c) for c in df.columns])
+
+
+def lowercase_ids(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Lower-case identifier columns (no trimming)."""
+    return _replace(df, {c: lower_id(_q(c)) for c in cols})
+
+
+def title_case(df: DataFrame, col: str) -> DataFrame:
+    return _replace(df, {col: title_case_spaces(_q(col))})
+
+
+def collapse_whitespace(df: DataFrame, col: str) -> DataFrame:
+    return _replace(df, {col: _collapse(_q(col))})
+
+
+def parse_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Strings to dates; malformed text or impossible dates become NULL."""
+    return _replace(df, {c: lenient_date(_q(c)) for c in cols})
+
+
+def parse_timestamps(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """ISO-8601 strings to UTC instants; a malformed value fails the job, naming its column."""
+    return _replace(df, {c: strict_iso_timestamp(_q(c), c) for c in cols})
+
+
+def split_to_array(df: DataFrame, col: str, sep: str = ";", out: str | None = None) -> DataFrame:
+    """Split packed text into an array of entries (literal separator)."""
+    import re
+
+    return df.withColumn(out or col, F.split(_q(col), re.escape(sep)))
+
+
+def extract_scores(df: DataFrame, col: str, names: Sequence[str] = SYMPTOM_NAMES) -> DataFrame:
+    """Add one integer column per positional ``name:score`` entry of ``col``."""
+    return df.select("*", *[symptom_score(_q(col), i).alias(n) for i, n in enumerate(names)])
+
+
+def concat_label(df: DataFrame, cols: Sequence[str], out: str, sep: str = " - ") -> DataFrame:
+    return df.withColumn(out, _concat_label(*[_q(c) for c in cols], sep=sep))
+
+
+def format_share(df: DataFrame, pct: str, count: str, out: str = "share",
+                 digits: int = 1) -> DataFrame:
+    return df.withColumn(out, _format_share(_q(pct), _q(count), digits))

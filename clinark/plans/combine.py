@@ -39,20 +39,52 @@ SYMPTOM_KEYS = ["patient_id", "race", "ethnicity"]
 ENCOUNTER_KEYS = ["patient_id", "start_date", "stop_date", "encounter_id", "payer", "payer_coverage"]
 
 
+def _ids(*tables: DataFrame) -> DataFrame:
+    """Patient ids of the given tables, stacked (a probe for the split joins)."""
+    return reduce(DataFrame.unionByName, [t.select(*PATIENT_KEYS) for t in tables])
+
+
+def join_medications_conditions(medications: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Step 1: many-to-many full outer join on (patient_id, encounter_id, start_date)."""
+    return full_outer_join(medications, conditions, MEDICATION_CONDITION_KEYS)
+
+
+def join_gender(step1: DataFrame, gender: DataFrame, step1_ids: DataFrame | None = None) -> DataFrame:
+    """Step 2: full outer join with gender on patient_id (skew-splittable form)."""
+    return full_outer_join_split(step1, gender, PATIENT_KEYS, left_keys=step1_ids)
+
+
+def join_patients(step2: DataFrame, patients: DataFrame,
+                  step2_ids: DataFrame | None = None) -> DataFrame:
+    """Step 3: full outer join with patients on patient_id (skew-splittable form)."""
+    return full_outer_join_split(step2, patients, PATIENT_KEYS, left_keys=step2_ids)
+
+
+def join_symptoms(step3: DataFrame, symptoms: DataFrame, patients: DataFrame) -> DataFrame:
+    """Step 4: full outer join with symptoms on (patient_id, race, ethnicity).
+
+    Only rows that came from ``patients`` carry race and ethnicity, so the
+    patients table holds every left key a symptom row can match and serves
+    as the probe for the unmatched symptom rows.
+    """
+    return full_outer_join_split(step3, symptoms, SYMPTOM_KEYS,
+                                 left_keys=patients.select(*SYMPTOM_KEYS))
+
+
+def join_encounters(encounters: DataFrame, step4: DataFrame) -> DataFrame:
+    """Step 5: encounters full outer joined with the rest on the six visit keys."""
+    return full_outer_join(encounters, step4, ENCOUNTER_KEYS)
+
+
 def combine_tables(medications: DataFrame, conditions: DataFrame, gender: DataFrame,
                    patients: DataFrame, symptoms: DataFrame, encounters: DataFrame) -> DataFrame:
     """The 50-column wide table of the six cleaned tables (lazy)."""
-    meds_conds = full_outer_join(medications, conditions, MEDICATION_CONDITION_KEYS)
+    meds_conds = join_medications_conditions(medications, conditions)
     people = full_outer_join(gender, patients, PATIENT_KEYS)
-    patient_ids = (medications.select(*PATIENT_KEYS)
-                   .unionByName(conditions.select(*PATIENT_KEYS)))
-    with_people = full_outer_join_split(meds_conds, people, PATIENT_KEYS, left_keys=patient_ids)
-    # Only rows that came from patients carry race and ethnicity, so the
-    # patients table holds every left key that a symptom row can match.
-    with_symptoms = full_outer_join_split(with_people, symptoms, SYMPTOM_KEYS,
-                                          left_keys=patients.select(*SYMPTOM_KEYS))
-    wide = full_outer_join(encounters, with_symptoms, ENCOUNTER_KEYS)
-    return wide.select(*WIDE_COLUMNS)
+    with_people = full_outer_join_split(meds_conds, people, PATIENT_KEYS,
+                                        left_keys=_ids(medications, conditions))
+    with_symptoms = join_symptoms(with_people, symptoms, patients)
+    return join_encounters(encounters, with_symptoms).select(*WIDE_COLUMNS)
 
 
 def combine_cleaned(cleaned: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,12 +96,15 @@ def join_outcome_counts(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     """Output, matched, left-only and right-only row counts of each join step, in order.
 
     Runs the five joins in their defined order (not the regrouped plan of
-    :func:`combine_tables`), since the counts describe each step.
+    :func:`combine_tables`), since the counts describe each step.  The
+    patient-keyed steps use the skew-splittable join form, probing key sets
+    taken from the cleaned inputs.
     """
-    a, c1 = join_outcomes(cleaned["medications"], cleaned["conditions"],
-                          MEDICATION_CONDITION_KEYS, "medications_conditions")
-    b, c2 = join_outcomes(a, cleaned["patient_gender"], PATIENT_KEYS, "gender")
-    c, c3 = join_outcomes(b, cleaned["patients"], PATIENT_KEYS, "patients")
-    d, c4 = join_outcomes(c, cleaned["symptoms"], SYMPTOM_KEYS, "symptoms")
+    m, c, g, p = (cleaned[n] for n in ("medications", "conditions", "patient_gender", "patients"))
+    a, c1 = join_outcomes(m, c, MEDICATION_CONDITION_KEYS, "medications_conditions")
+    b, c2 = join_outcomes(a, g, PATIENT_KEYS, "gender", split=True, left_keys=_ids(m, c))
+    c_, c3 = join_outcomes(b, p, PATIENT_KEYS, "patients", split=True, left_keys=_ids(m, c, g))
+    d, c4 = join_outcomes(c_, cleaned["symptoms"], SYMPTOM_KEYS, "symptoms", split=True,
+                          left_keys=p.select(*SYMPTOM_KEYS))
     _, c5 = join_outcomes(cleaned["encounters"], d, ENCOUNTER_KEYS, "encounters")
     return reduce(DataFrame.unionByName, [c1, c2, c3, c4, c5])

@@ -18,15 +18,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from ..operators.joins import full_outer_join, join_with_suffixes, left_join_chain as _chain
+from ..operators.joins import join_with_suffixes
+from ..operators.joins import left_join_chain as _chain
 from .combine import MEDICATION_CONDITION_KEYS
+from .combine import join_medications_conditions as _step1
 
 DRAFT_ENCOUNTER_KEYS = ["patient_id", "start_date", "stop_date", "encounter_id", "payer"]
 
 
 def join_medications_conditions(medications: DataFrame, conditions: DataFrame) -> DataFrame:
     """Many-to-many full outer join on (patient_id, encounter_id, start_date)."""
-    return full_outer_join(medications, conditions, MEDICATION_CONDITION_KEYS)
+    return _step1(medications, conditions)
 
 
 def join_medications_encounters(medications: DataFrame, encounters: DataFrame) -> DataFrame:

@@ -45,3 +45,33 @@ def test_patient_joins_run_as_left_outer_joins(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("SortMergeJoin [patient_id") >= 1
     assert "LeftOuter" in plan and "LeftAnti" in plan
+
+
+def test_hot_patient_partition_is_split(spark):
+    from clinark.plans import cleaning, combine
+    from clinark.schemas import RAW_TABLES
+
+    from .factories import medication, patient, raw
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        # One made-up patient owns almost every prescription.
+        meds = ([medication("hot", f"e{i % 50}", CODE=i) for i in range(4000)]
+                + [medication(f"p{i}", f"x{i}") for i in range(200)])
+        tables = dict(medications=meds,
+                      patients=[patient("hot")] + [patient(f"p{i}") for i in range(200)],
+                      patient_gender=[{"Id": f"p{i}", "GENDER": "F"} for i in range(200)])
+        cleaned = {n: cleaning.CLEANERS[n](raw(spark, n, tables.get(n, []))) for n in RAW_TABLES}
+        wide = combine.combine_cleaned(cleaned)
+        assert len(wide.collect()) == 4200
+        final = wide._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "SortMergeJoin(skew=true) [patient_id" in final
