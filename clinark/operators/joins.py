@@ -73,11 +73,14 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                        suffixes: tuple[str, str] = ("_x", "_y"),
-                       null_safe: bool = True) -> DataFrame:
+                       null_safe: bool = True, split: bool = False) -> DataFrame:
     """Join keeping both copies of clashing non-key columns, renamed with suffixes.
 
     Keys come first, once, taken from the left for a left join (coalesced
     for a full join); then the left's other columns, then the right's.
+    With ``split`` a full join runs as a left join plus the right rows no
+    left key matches (an anti join), which adaptive execution can split
+    when one key holds many left rows; the rows are the same.
     """
     keys = list(keys)
     lcols = _non_keys(left, keys)
@@ -93,7 +96,19 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], h
     for k in keys:
         lcol, rcol = F.col(f"__l_{k}"), F.col(f"__r_{k}")
         conds.append(lcol.eqNullSafe(rcol) if null_safe else lcol == rcol)
-    joined = lr.join(rr, on=reduce(lambda a, b: a & b, conds), how=how)
+    cond = reduce(lambda a, b: a & b, conds)
+    if split and how in ("full", "outer", "full_outer"):
+        matched = lr.join(rr, on=cond, how="left").select(
+            *[F.col(f"__l_{k}").alias(k) for k in keys],
+            *[F.col(_q(lname[c])) for c in lcols], *[F.col(_q(rname[c])) for c in rcols])
+        probe = lr.select(*[F.col(f"__l_{k}") for k in keys]).distinct()
+        ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
+        right_only = rr.join(probe, on=cond, how="left_anti").select(
+            *[F.col(f"__r_{k}").alias(k) for k in keys],
+            *[F.lit(None).cast(ltypes[c]).alias(lname[c]) for c in lcols],
+            *[F.col(_q(rname[c])) for c in rcols])
+        return matched.unionByName(right_only)
+    joined = lr.join(rr, on=cond, how=how)
     if how in ("left", "left_outer", "inner"):
         key_cols = [F.col(f"__l_{k}").alias(k) for k in keys]
     elif how in ("right", "right_outer"):

@@ -47,7 +47,8 @@ def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     """Draft wide table with null-safe full joins and suffixed clashing columns."""
     step = join_with_suffixes(cleaned["medications"], cleaned["conditions"],
                               MEDICATION_CONDITION_KEYS, how="full")
-    step = join_with_suffixes(step, cleaned["patient_gender"], ["patient_id"], how="full")
-    step = join_with_suffixes(step, cleaned["patients"], ["patient_id"], how="full")
-    step = join_with_suffixes(step, cleaned["symptoms"], ["patient_id"], how="full")
+    # Patient-keyed steps use the skew-splittable form: one patient may own
+    # a large share of all prescriptions.
+    for name in ("patient_gender", "patients", "symptoms"):
+        step = join_with_suffixes(step, cleaned[name], ["patient_id"], how="full", split=True)
     return join_with_suffixes(cleaned["encounters"], step, DRAFT_ENCOUNTER_KEYS, how="full")
