@@ -20,6 +20,28 @@ def _quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def clamp_expr(col: Column, data_type: T.DataType) -> Column:
+    """``col`` with negatives turned into 0 of its own type; NULL, NaN and -0.0 stay."""
+    return F.when(col < 0, F.lit(0).cast(data_type)).otherwise(col)
+
+
+def fill_expr(col: Column, value: object, data_type: T.DataType) -> Column:
+    """``col`` with NULL (not NaN) replaced by a constant of its own type."""
+    return F.coalesce(col, F.lit(value).cast(data_type))
+
+
+def present_expr(fields: Iterable[T.StructField]) -> Column:
+    """True when none of the fields is NULL, nor NaN for floating-point fields."""
+    test: Column | None = None
+    for f in fields:
+        col = _quoted(f.name)
+        cond = col.isNotNull()
+        if isinstance(f.dataType, _FLOATING):
+            cond = cond & ~F.isnan(col)
+        test = cond if test is None else (test & cond)
+    return F.lit(True) if test is None else test
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns whose name matches a key exactly (case included); keep the rest."""
     return df.select([_quoted(c).alias(mapping.get(c, c)) for c in df.columns])
@@ -38,40 +60,22 @@ def select_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULL (not NaN) in each listed column with its constant."""
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    out = []
-    for c in df.columns:
-        if c in defaults:
-            out.append(F.coalesce(_quoted(c), F.lit(defaults[c]).cast(types[c])).alias(c))
-        else:
-            out.append(_quoted(c))
-    return df.select(out)
+    return df.select([fill_expr(_quoted(c), defaults[c], types[c]).alias(c) if c in defaults
+                      else _quoted(c) for c in df.columns])
 
 
 def clamp_non_negative(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Turn negative values into 0; NULL, NaN and -0.0 stay as they are."""
     targets = set(cols)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    out = []
-    for c in df.columns:
-        if c in targets:
-            col = _quoted(c)
-            out.append(F.when(col < 0, F.lit(0).cast(types[c])).otherwise(col).alias(c))
-        else:
-            out.append(_quoted(c))
-    return df.select(out)
+    return df.select([clamp_expr(_quoted(c), types[c]).alias(c) if c in targets
+                      else _quoted(c) for c in df.columns])
 
 
 def present(df: DataFrame, cols: Iterable[str] | None = None) -> Column:
     """True when none of the columns is NULL, nor NaN for floating-point columns."""
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    test: Column | None = None
-    for c in (df.columns if cols is None else cols):
-        col = _quoted(c)
-        cond = col.isNotNull()
-        if isinstance(types[c], _FLOATING):
-            cond = cond & ~F.isnan(col)
-        test = cond if test is None else (test & cond)
-    return F.lit(True) if test is None else test
+    by_name = {f.name: f for f in df.schema.fields}
+    return present_expr([by_name[c] for c in (df.columns if cols is None else cols)])
 
 
 def drop_incomplete_rows(df: DataFrame, cols: Iterable[str] | None = None) -> DataFrame:

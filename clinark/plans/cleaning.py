@@ -1,24 +1,28 @@
 """Cleaners for the six raw clinical tables.
 
 Each cleaner maps one raw table to one cleaned table with a fixed schema
-(``schemas.CLEAN_SCHEMAS``).  All are narrow projections and filters, so a
-cleaner never shuffles; only the patient cleaner runs a job up front, to
-find the exact income median it imputes.
+(``schemas.CLEAN_SCHEMAS``): a single projection (renames, drops, parsed
+dates, lower-cased ids, fills, clamps) followed by a single completeness
+filter, so Catalyst sees one narrow stage per table, pushes the NULL tests
+into the Parquet reader, and a cleaner never shuffles.  Only the patient
+cleaner runs a job up front, to find the exact income median it imputes.
+
+Renames match raw column names exactly (case included); columns that are
+not renamed keep their names, and a cleaned column missing from the input
+is an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import lenient_date, utc_date
 from ..functions.text import collapse_whitespace, lower_id, title_case_spaces
-from ..operators.columns import (
-    clamp_non_negative, drop_columns, drop_incomplete_rows, drop_null_keys, fill_nulls,
-    rename_columns, select_columns)
-from ..operators.quantiles import exact_lower_quantile, impute_negative
+from ..operators.columns import clamp_expr, fill_expr, present_expr
+from ..operators.quantiles import exact_lower_quantile
 from ..schemas import CLEAN_SCHEMAS, RENAMES
 
 UNKNOWN = "unknown"
@@ -26,13 +30,28 @@ NO_REASON = "No Reason Specified"
 NO_REASON_CODE = -1
 
 
-def _with(df: DataFrame, **exprs) -> DataFrame:
-    """Replace the named columns in place, keeping the column order."""
-    return df.select([exprs[c].alias(c) if c in exprs else F.col("`" + c + "`") for c in df.columns])
+def _project(raw: DataFrame, table: str,
+             steps: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
+    """Rename raw columns, apply per-column steps, and keep the cleaned columns in order."""
+    renames = RENAMES[table]
+    exprs = {renames.get(c, c): F.col("`" + c + "`") for c in raw.columns}
+    schema = CLEAN_SCHEMAS[table]
+    missing = [f.name for f in schema.fields if f.name not in exprs]
+    if missing:
+        raise ValueError(f"raw {table} lacks columns for {missing}")
+    return raw.select([steps[f.name](exprs[f.name]).alias(f.name) if f.name in steps
+                       else exprs[f.name].alias(f.name) for f in schema.fields])
 
 
-def _finish(df: DataFrame, table: str) -> DataFrame:
-    return select_columns(df, CLEAN_SCHEMAS[table].names)
+def _complete(df: DataFrame, table: str, required: list[str] | None = None) -> DataFrame:
+    fields = CLEAN_SCHEMAS[table].fields
+    if required is not None:
+        fields = [f for f in fields if f.name in required]
+    return df.where(present_expr(fields))
+
+
+def _types(table: str) -> dict:
+    return {f.name: f.dataType for f in CLEAN_SCHEMAS[table].fields}
 
 
 def income_median(raw_patients: DataFrame) -> object | None:
@@ -44,20 +63,22 @@ def clean_patients(raw: DataFrame, median: object | None = None,
                    compute_median: bool = True) -> DataFrame:
     """Rename, drop sparse columns, fill unknowns, parse birth dates, impute incomes.
 
-    Negative incomes become the exact lower median of all raw incomes (taken
-    before any row is dropped; it may itself be negative).  Rows with any
-    NULL or NaN left are dropped.  Pass ``median`` to reuse a known value.
+    GENDER, SUFFIX and DEATHDATE are dropped.  Negative incomes become the
+    exact lower median of all raw incomes (taken before any row is dropped;
+    it may itself be negative), as a double.  Rows with any NULL or NaN
+    left are dropped.  Pass ``median`` to reuse a known value.
     """
     if median is None and compute_median:
         median = income_median(raw)
-    df = rename_columns(raw, RENAMES["patients"])
-    df = drop_columns(df, ["gender", "name_suffix", "death_date"])
-    df = fill_nulls(df, {c: UNKNOWN for c in
-                         ("drivers_license", "passport_number", "maiden_name", "marital_status",
-                          "name_prefix")})
-    df = _with(df, birth_date=lenient_date("birth_date"))
-    df = impute_negative(df, "annual_income", median)
-    return drop_incomplete_rows(_finish(df, "patients"))
+    t = _types("patients")
+    steps: dict[str, Callable[[Column], Column]] = {
+        c: (lambda col, c=c: fill_expr(col, UNKNOWN, t[c]))
+        for c in ("drivers_license", "passport_number", "maiden_name", "marital_status",
+                  "name_prefix")}
+    steps["birth_date"] = lenient_date
+    steps["annual_income"] = lambda col: F.when(col < 0, F.lit(median).cast("double")).otherwise(
+        col.cast("double"))
+    return _complete(_project(raw, "patients", steps), "patients")
 
 
 def clean_medications(raw: DataFrame) -> DataFrame:
@@ -66,24 +87,28 @@ def clean_medications(raw: DataFrame) -> DataFrame:
     Every row with a NULL or NaN left is dropped, so ongoing prescriptions
     (no stop date) and unparseable start dates do not survive.
     """
-    df = rename_columns(raw, RENAMES["medications"])
-    df = _with(df, patient_id=lower_id("patient_id"), encounter_id=lower_id("encounter_id"),
-               start_date=lenient_date("start_date"), stop_date=lenient_date("stop_date"))
-    df = fill_nulls(df, {"reason_code": NO_REASON_CODE, "reason_description": NO_REASON})
-    df = clamp_non_negative(df, ["base_cost", "payer_coverage", "dispense_count", "total_cost"])
-    return drop_incomplete_rows(_finish(df, "medications"))
+    t = _types("medications")
+    steps: dict[str, Callable[[Column], Column]] = {
+        "patient_id": lower_id, "encounter_id": lower_id,
+        "start_date": lenient_date, "stop_date": lenient_date,
+        "reason_code": lambda col: fill_expr(col, NO_REASON_CODE, t["reason_code"]),
+        "reason_description": lambda col: fill_expr(col, NO_REASON, t["reason_description"]),
+    }
+    for c in ("base_cost", "payer_coverage", "dispense_count", "total_cost"):
+        steps[c] = lambda col, c=c: clamp_expr(col, t[c])
+    return _complete(_project(raw, "medications", steps), "medications")
 
 
 def clean_symptoms(raw: DataFrame) -> DataFrame:
     """Drop gender and end age, clamp negative symptom counts, drop incomplete rows.
 
-    The dropped columns go first, so a NULL end age never removes a row.
-    Ids keep their case and the packed symptom text is unchanged.
+    The dropped columns never enter the completeness check, so a NULL end
+    age never removes a row.  Ids keep their case and the packed symptom
+    text is unchanged.
     """
-    df = rename_columns(raw, RENAMES["symptoms"])
-    df = drop_columns(df, ["GENDER", "AGE_END"])
-    df = clamp_non_negative(df, ["symptom_count"])
-    return drop_incomplete_rows(_finish(df, "symptoms"))
+    t = _types("symptoms")
+    steps = {"symptom_count": lambda col: clamp_expr(col, t["symptom_count"])}
+    return _complete(_project(raw, "symptoms", steps), "symptoms")
 
 
 def clean_conditions(raw: DataFrame) -> DataFrame:
@@ -93,12 +118,9 @@ def clean_conditions(raw: DataFrame) -> DataFrame:
     after each U+0020, and then each white-space run becomes one space.
     Rows with any NULL left are dropped.
     """
-    df = rename_columns(raw, RENAMES["conditions"])
-    df = drop_columns(df, ["stop_date"])
-    df = _with(df, patient_id=lower_id("patient_id"), encounter_id=lower_id("encounter_id"),
-               condition_description=collapse_whitespace(title_case_spaces("condition_description")),
-               start_date=lenient_date("start_date"))
-    return drop_incomplete_rows(_finish(df, "conditions"))
+    steps = {"patient_id": lower_id, "encounter_id": lower_id, "start_date": lenient_date,
+             "condition_description": lambda col: collapse_whitespace(title_case_spaces(col))}
+    return _complete(_project(raw, "conditions", steps), "conditions")
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:
@@ -107,18 +129,19 @@ def clean_encounters(raw: DataFrame) -> DataFrame:
     Only rows without an encounter or patient id are dropped; open visits
     (no stop) and NULL or NaN costs stay.
     """
-    df = rename_columns(raw, RENAMES["encounters"])
-    df = drop_columns(df, ["reasoncode", "reasondescription"])
-    df = drop_null_keys(df, ["encounter_id", "patient_id"])
-    df = _with(df, start_date=utc_date("start_date"), stop_date=utc_date("stop_date"),
-               encounter_id=lower_id("encounter_id"), patient_id=lower_id("patient_id"))
-    df = clamp_non_negative(df, ["base_encounter_cost", "total_claim_cost", "payer_coverage"])
-    return _finish(df, "encounters")
+    t = _types("encounters")
+    steps: dict[str, Callable[[Column], Column]] = {
+        "start_date": utc_date, "stop_date": utc_date,
+        "encounter_id": lower_id, "patient_id": lower_id}
+    for c in ("base_encounter_cost", "total_claim_cost", "payer_coverage"):
+        steps[c] = lambda col, c=c: clamp_expr(col, t[c])
+    return _complete(_project(raw, "encounters", steps), "encounters",
+                     required=["encounter_id", "patient_id"])
 
 
 def clean_patient_gender(raw: DataFrame) -> DataFrame:
     """Rename only: ids keep their case, NULL genders and repeated rows stay."""
-    return _finish(rename_columns(raw, RENAMES["patient_gender"]), "patient_gender")
+    return _project(raw, "patient_gender", {})
 
 
 CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {
