@@ -12,15 +12,19 @@ from .ordering import row_index
 
 
 def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int = 3,
-                     required: Sequence[str] = ()) -> DataFrame:
+                     required: Sequence[str] = (), features: Sequence[str] | None = None,
+                     label: str | None = None) -> DataFrame:
     """Label each distinct key 'test' or 'train'; exactly ceil(n * test_size) are test.
 
     Keys are ranked by ``md5(seed:key)`` (ties broken by the key), which
     depends only on the key and the seed, so the split is the same whatever
     the partitioning or row order.  Ranking uses the distributed
-    :func:`row_index`, never a one-task window.
+    :func:`row_index`, never a one-task window.  With ``features`` and
+    ``label`` the rows come back with those columns (key, features, label,
+    split); a missing column raises an error naming it.
     """
-    for col in (key, *required):
+    wanted = [*required, *(features or []), *([label] if label else [])]
+    for col in (key, *wanted):
         if col not in df.columns:
             raise ValueError(f"column {col!r} is missing from the input")
     if not 0 <= test_size <= 1:
@@ -30,5 +34,9 @@ def train_test_split(df: DataFrame, key: str, test_size: float = 0.2, seed: int
     n_test = math.ceil(n * test_size)
     hashed = keys.withColumn("__h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))))
     ranked = row_index(hashed, ["__h", key], name="__rank")
-    return ranked.select(
+    split = ranked.select(
         F.col(key), F.when(F.col("__rank") < n_test, "test").otherwise("train").alias("split"))
+    if features is None and label is None:
+        return split
+    carried = [*(features or []), *([label] if label else [])]
+    return df.select(key, *carried).join(split, on=key, how="inner").select(key, *carried, "split")

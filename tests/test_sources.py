@@ -214,3 +214,14 @@ def test_jdbc_publish_and_counts(spark):
     assert names == ["cleaned_patients_table", "cleaned_symptoms_table"]
     counts = {r.table_name: r.row_count for r in jdbc_row_counts(spark, url, names, DERBY).collect()}
     assert counts == {"cleaned_patients_table": 2, "cleaned_symptoms_table": 1}
+
+
+def test_excel_sheet_by_name_and_position():
+    first = HEADER + '<row r="2"><c r="C2"><v>1</v></c></row>'
+    second = HEADER + '<row r="2"><c r="C2"><v>2</v></c></row><row r="3"><c r="C3"><v>3</v></c></row>'
+    data = _xlsx([first, second])
+    assert decode_workbook(data, ["CODE"], ["bigint"])["CODE"] == [1]
+    assert decode_workbook(data, ["CODE"], ["bigint"], sheet=1)["CODE"] == [2, 3]
+    assert decode_workbook(data, ["CODE"], ["bigint"], sheet="S2")["CODE"] == [2, 3]
+    with pytest.raises(ValueError, match="S9"):
+        decode_workbook(data, ["CODE"], ["bigint"], sheet="S9")
