@@ -43,6 +43,9 @@ def row_index(df: DataFrame, order_by: Sequence[str | Column], name: str = "row_
     partition counts are one row per partition, so broadcasting them is
     bounded by the partition count, not the data.
     """
+    from ..session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
     order = _cols(order_by)
     ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
               else df.repartitionByRange(*order))

@@ -52,10 +52,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only if unset."""
+    """Return the session's checkpoint folder.
+
+    When none is set, a single-machine (``local``) session gets a fresh
+    temporary folder; any other session must name a shared folder in
+    ``spark.checkpoint.dir``, since a machine-local folder is not visible
+    to the other executors.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    master = spark.sparkContext.master or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="clinark-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)
