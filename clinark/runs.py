@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .functions.dates import strict_iso_timestamp
 from .operators import profiling
 from .operators.ordering import first_rows as _first_rows
 from .operators.ordering import row_index as _row_index
 from .operators.quantiles import approx_quantile, exact_lower_quantile
 from .operators.sampling import train_test_split as _split
 from .operators.setops import union_by_name as _union
-from .functions.dates import strict_iso_timestamp
 from .plans import cleaning, combine, exploration, jobs, reports
 from .schemas import CLEAN_SCHEMAS, RAW_TABLES
 from .session import ensure_checkpoint_dir, shared_work_dir
@@ -31,12 +31,24 @@ def _cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return cleaning.CLEANERS[name](load_raw(spark, folder, name))
 
 
-def _all_cleaned(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {name: _cleaned(spark, folder, name) for name in RAW_TABLES}
+def _all_cleaned(spark: SparkSession, folder: str,
+                 income_values: bool = True) -> dict[str, DataFrame]:
+    """The six cleaned tables.
+
+    With ``income_values=False`` the patients' negative incomes get a
+    placeholder instead of the median, saving the median's jobs: which
+    patients survive cleaning depends only on whether the imputed income is
+    NULL, and a median exists whenever a negative income does.
+    """
+    cleaned = {name: _cleaned(spark, folder, name) for name in RAW_TABLES if name != "patients"}
+    raw_patients = load_raw(spark, folder, "patients")
+    cleaned["patients"] = (cleaning.clean_patients(raw_patients) if income_values
+                           else cleaning.clean_patients(raw_patients, median=0.0))
+    return {name: cleaned[name] for name in RAW_TABLES}
 
 
-def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return combine.combine_cleaned(_all_cleaned(spark, folder))
+def _wide(spark: SparkSession, folder: str, income_values: bool = True) -> DataFrame:
+    return combine.combine_cleaned(_all_cleaned(spark, folder, income_values))
 
 
 # Cleaners ---------------------------------------------------------------
@@ -229,40 +241,29 @@ def approx_median_income(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Profiling and reports on the wide table --------------------------------
+#
+# None of these looks at income values, only at whether a value is NULL, so
+# they skip the income median's jobs (see ``_all_cleaned``).
 
 DISTINCT_VALUE_COLUMNS = ["medication_description", "medication_code", "symptoms",
                           "symptom_count", "ethnicity"]
 
 
 def wide_null_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.null_counts(_wide(spark, folder)).select("column_name", "null_count")
+    return profiling.null_counts(_wide(spark, folder, income_values=False)).select("column_name", "null_count")
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.table_profile(_wide(spark, folder))
+    return profiling.table_profile(_wide(spark, folder, income_values=False))
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.distinct_values(_wide(spark, folder), DISTINCT_VALUE_COLUMNS)
+    return profiling.distinct_values(_wide(spark, folder, income_values=False), DISTINCT_VALUE_COLUMNS)
 
 
 def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct patient ids of the wide table, counted from the cleaned tables' ids."""
-    return reports.distinct_patients_of_tables(_all_cleaned_ids(spark, folder))
-
-
-def _all_cleaned_ids(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    cleaned = {name: _cleaned_lazy(spark, folder, name) for name in RAW_TABLES}
-    return cleaned
-
-
-def _cleaned_lazy(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    raw = load_raw(spark, folder, name)
-    if name == "patients":
-        # Which patients survive cleaning does not depend on the imputed
-        # income value, only on whether the column is NULL afterwards.
-        return cleaning.clean_patients(raw, median=0.0)
-    return cleaning.CLEANERS[name](raw)
+    return reports.distinct_patients_of_tables(_all_cleaned(spark, folder, income_values=False))
 
 
 def medications_over_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,19 +272,19 @@ def medications_over_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_gender_share_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.race_gender_share_rows(_wide(spark, folder))
+    return reports.race_gender_share_rows(_wide(spark, folder, income_values=False))
 
 
 def race_gender_share_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.race_gender_share_patients(_wide(spark, folder))
+    return reports.race_gender_share_patients(_wide(spark, folder, income_values=False))
 
 
 def symptom_threshold_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.symptom_threshold_rate_rows(_wide(spark, folder))
+    return reports.symptom_threshold_rate_rows(_wide(spark, folder, income_values=False))
 
 
 def symptom_threshold_rate_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.symptom_threshold_rate_patients(_wide(spark, folder))
+    return reports.symptom_threshold_rate_patients(_wide(spark, folder, income_values=False))
 
 
 def symptom_scores(spark: SparkSession, folder: str) -> DataFrame:
