@@ -48,3 +48,17 @@ def test_sinks_round_trip_on_real_tables(spark, scratch):
     assert _counter(back) == _counter(runs.clean_patients(spark, folder))
     stored = runs.parquet_sink(spark, folder, os.path.join(scratch, "pq"))
     assert _counter(stored) == _counter(runs.wide_table(spark, folder))
+
+
+def test_rerun_after_an_interrupted_run_replaces_partial_output(spark, scratch):
+    folder = data_dir("sf0.001")
+    out = os.path.join(scratch, "out")
+    # Leftovers of a run stopped halfway: a stray part file in two output folders.
+    for sub in ("intermediate/medications", "primary/wide"):
+        os.makedirs(os.path.join(out, sub))
+        spark.createDataFrame([("stale",)], "x string").toPandas().to_parquet(
+            os.path.join(out, sub, "part-99999-stale.parquet"))
+    wide = jobs.run_all(spark, folder, out)
+    assert _counter(wide) == _counter(runs.wide_table(spark, folder))
+    meds = jobs.read_cleaned(spark, out)["medications"]
+    assert _counter(meds) == _counter(runs.clean_medications(spark, folder))
