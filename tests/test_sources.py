@@ -225,3 +225,12 @@ def test_excel_sheet_by_name_and_position():
     assert decode_workbook(data, ["CODE"], ["bigint"], sheet="S2")["CODE"] == [2, 3]
     with pytest.raises(ValueError, match="S9"):
         decode_workbook(data, ["CODE"], ["bigint"], sheet="S9")
+
+
+def test_workbook_batches_are_bounded():
+    from clinark.sources.excel import decode_workbook_batches
+
+    body = HEADER + "".join(f'<row r="{r}"><c r="C{r}"><v>{r}</v></c></row>' for r in range(2, 12))
+    batches = list(decode_workbook_batches(_xlsx([body]), ["CODE"], ["bigint"], batch_rows=4))
+    assert [len(b["CODE"]) for b in batches] == [4, 4, 2]
+    assert sum((b["CODE"] for b in batches), []) == list(range(2, 12))
