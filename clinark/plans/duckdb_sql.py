@@ -420,3 +420,14 @@ f AS (
 CSV_SINK_SQL = CLEAN_PATIENTS_SQL
 
 PARQUET_SINK_SQL = COMBINE_TABLES_SQL
+
+CLEANED_DUPLICATE_ROW_COUNT_SQL = f"WITH {CLEANED_TABLES_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM clean_{t}) AS BIGINT) AS row_count, "
+    f"CAST((SELECT count(*) FROM clean_{t}) - "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM clean_{t})) AS BIGINT) AS duplicate_rows"
+    for t in _RAW_COLUMNS)
+
+MEDICATIONS_CONDITIONS_DUPLICATE_ROWS_SQL = _with_wide("""
+SELECT CAST((SELECT count(*) FROM step_a) AS BIGINT) AS row_count,
+       CAST((SELECT count(*) FROM step_a) - (SELECT count(*) FROM (SELECT DISTINCT * FROM step_a))
+            AS BIGINT) AS duplicate_rows""")

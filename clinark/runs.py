@@ -205,6 +205,20 @@ def duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return _union(*parts)
 
 
+def cleaned_duplicate_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and whole-row repeats of each cleaned table: duplicates cleaning leaves in."""
+    parts = [profiling.duplicate_row_count(df).select(F.lit(name).alias("table_name"), "*")
+             for name, df in _all_cleaned(spark, folder).items()]
+    return _union(*parts)
+
+
+def medications_conditions_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and whole-row repeats of the medication-condition join (first wide-table step)."""
+    joined = combine.join_medications_conditions(_cleaned(spark, folder, "medications"),
+                                                 _cleaned(spark, folder, "conditions"))
+    return profiling.duplicate_row_count(joined)
+
+
 def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for name, df in load_all_raw(spark, folder).items():

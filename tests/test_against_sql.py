@@ -26,6 +26,10 @@ CASES = {
     "raw_null_counts": (runs.raw_null_counts, sql.RAW_NULL_COUNTS_SQL),
     "duplicate_row_count": (runs.duplicate_row_count, sql.DUPLICATE_ROW_COUNT_SQL),
     "duplicate_key_count": (runs.duplicate_key_count, sql.DUPLICATE_KEY_COUNT_SQL),
+    "cleaned_duplicate_row_count": (runs.cleaned_duplicate_row_count,
+                                    sql.CLEANED_DUPLICATE_ROW_COUNT_SQL),
+    "medications_conditions_duplicate_rows": (runs.medications_conditions_duplicate_rows,
+                                              sql.MEDICATIONS_CONDITIONS_DUPLICATE_ROWS_SQL),
     "duplicate_key_rows": (runs.duplicate_key_rows, sql.DUPLICATE_KEY_ROWS_SQL),
     "negative_value_counts": (runs.negative_value_counts, sql.NEGATIVE_VALUE_COUNTS_SQL),
     "exact_median_income": (runs.exact_median_income, sql.EXACT_MEDIAN_INCOME_SQL),
