@@ -28,9 +28,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ..operators.joins import full_outer_join, full_outer_join_split, join_outcomes
+from ..operators.joins import full_outer_join, full_outer_join_split
 from ..schemas import WIDE_COLUMNS
 
 MEDICATION_CONDITION_KEYS = ["patient_id", "encounter_id", "start_date"]
@@ -92,19 +93,92 @@ def combine_cleaned(cleaned: Mapping[str, DataFrame]) -> DataFrame:
                           cleaned["patients"], cleaned["symptoms"], cleaned["encounters"])
 
 
+def _key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def _rows(left: str = "nl", right: str = "nr") -> Column:
+    """Output rows of one key group of a full outer join, from its two side counts."""
+    l, r = F.col(left), F.col(right)
+    return F.when(l.isNotNull() & r.isNotNull(), l * r).otherwise(F.coalesce(l, r))
+
+
+def _outcomes(sides: DataFrame, name: str) -> DataFrame:
+    l, r = F.col("nl"), F.col("nr")
+    zero = F.lit(0).cast("bigint")
+    counted = sides.agg(
+        F.coalesce(F.sum(F.when(l.isNotNull() & r.isNotNull(), l * r)), zero).alias("matched"),
+        F.coalesce(F.sum(F.when(r.isNull(), l)), zero).alias("left_only"),
+        F.coalesce(F.sum(F.when(l.isNull(), r)), zero).alias("right_only"))
+    return counted.select(
+        F.lit(name).alias("join_name"),
+        (F.col("matched") + F.col("left_only") + F.col("right_only")).alias("output_rows"),
+        "matched", "left_only", "right_only")
+
+
 def join_outcome_counts(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     """Output, matched, left-only and right-only row counts of each join step, in order.
 
-    Runs the five joins in their defined order (not the regrouped plan of
-    :func:`combine_tables`), since the counts describe each step.  The
-    patient-keyed steps use the skew-splittable join form, probing key sets
-    taken from the cleaned inputs.
+    Counts describe the five joins in their defined order.  They are derived
+    from key-count tables only: each input is first aggregated by its join
+    keys (map-side partial aggregation, so a patient with many rows costs one
+    row per task), and each step's output row count per key of the next
+    step follows from the side counts -- a key with ``l`` left and ``r``
+    right rows gives ``l*r`` matched rows, otherwise its unmatched rows.
+    No step re-runs the joins before it over full rows.
     """
-    m, c, g, p = (cleaned[n] for n in ("medications", "conditions", "patient_gender", "patients"))
-    a, c1 = join_outcomes(m, c, MEDICATION_CONDITION_KEYS, "medications_conditions")
-    b, c2 = join_outcomes(a, g, PATIENT_KEYS, "gender", split=True, left_keys=_ids(m, c))
-    c_, c3 = join_outcomes(b, p, PATIENT_KEYS, "patients", split=True, left_keys=_ids(m, c, g))
-    d, c4 = join_outcomes(c_, cleaned["symptoms"], SYMPTOM_KEYS, "symptoms", split=True,
-                          left_keys=p.select(*SYMPTOM_KEYS))
-    _, c5 = join_outcomes(cleaned["encounters"], d, ENCOUNTER_KEYS, "encounters")
-    return reduce(DataFrame.unionByName, [c1, c2, c3, c4, c5])
+    m, c, g, p, s, e = (cleaned[n] for n in ("medications", "conditions", "patient_gender",
+                                             "patients", "symptoms", "encounters"))
+    k1, pid, k4, k5 = MEDICATION_CONDITION_KEYS, PATIENT_KEYS, SYMPTOM_KEYS, ENCOUNTER_KEYS
+
+    # One aggregation per input table; coarser key counts are sums of it.
+    meds_fine = _key_counts(m, [*k1, "stop_date", "payer", "payer_coverage"], "nm")
+    patients_k4 = _key_counts(p, k4, "pk")
+    cond_k1 = _key_counts(c, k1, "nr")
+    # Step 1: medications with conditions.
+    meds_k1 = meds_fine.groupBy(*k1).agg(F.sum("nm").alias("nl"))
+    step1 = meds_k1.join(cond_k1, k1, "full")
+    # Step 2: step 1 rows per patient, with gender.
+    a_pid = step1.groupBy(*pid).agg(F.sum(_rows()).alias("nl"))
+    gender_pid = _key_counts(g, pid, "nr")
+    step2 = a_pid.join(gender_pid, pid, "full")
+    # Step 3: step 2 rows per patient, with patients.
+    b_pid = step2.groupBy(*pid).agg(F.sum(_rows()).alias("nb"))
+    patients_pid = patients_k4.groupBy(*pid).agg(F.sum("pk").alias("nr"))
+    step3 = b_pid.withColumnRenamed("nb", "nl").join(patients_pid, pid, "full")
+    # Step 4: step 3 rows per (patient, race, ethnicity).  Race and ethnicity
+    # come from the patient row; rows without one have NULL keys.
+    with_race = (patients_k4.join(b_pid, pid, "left")
+                 .select(*k4, (F.col("pk") * F.greatest(F.coalesce("nb", F.lit(0)), F.lit(1)))
+                         .alias("nl")))
+    without_race = (b_pid.join(patients_pid, pid, "left_anti")
+                    .select(*pid, F.lit(None).cast("string").alias("race"),
+                            F.lit(None).cast("string").alias("ethnicity"), F.col("nb").alias("nl")))
+    symptoms_k4 = _key_counts(s, k4, "nr")
+    step4 = with_race.unionByName(without_race).join(symptoms_k4, k4, "full")
+    # Step 5: rows per visit key.  Only prescription rows carry all six keys;
+    # each becomes (conditions matched) x (gender rows) x (patient rows times
+    # their symptom matches) rows, every other row has a NULL key.
+    symptom_factor = (patients_k4.join(symptoms_k4, k4, "left")
+                      .groupBy(*pid).agg(F.sum(F.col("pk") * F.greatest(
+                          F.coalesce("nr", F.lit(0)), F.lit(1))).alias("f_ps")))
+    gender_factor = gender_pid.select(*pid, F.col("nr").alias("f_g"))
+    meds_k5 = (meds_fine.join(cond_k1, k1, "left")
+               .join(gender_factor, pid, "left")
+               .join(symptom_factor, pid, "left"))
+    d_rows = (F.col("nm") * F.greatest(F.coalesce("nr", F.lit(0)), F.lit(1))
+              * F.greatest(F.coalesce("f_g", F.lit(0)), F.lit(1)) * F.coalesce("f_ps", F.lit(1)))
+    step4_k5 = meds_k5.groupBy(*k5).agg(F.sum(d_rows).alias("nr"))
+    step5 = _key_counts(e, k5, "nl").join(step4_k5, k5, "full")
+    # The remaining step 4 rows (all step 4 rows minus the keyed ones) have a
+    # NULL visit key, so they join nothing: one extra right-only group.
+    signed = (step4.select(_rows().alias("v"))
+              .unionByName(step4_k5.select((-F.col("nr")).alias("v"))))
+    types = {f.name: f.dataType for f in step5.schema.fields}
+    unkeyed = signed.agg(F.coalesce(F.sum("v"), F.lit(0)).alias("nr")).select(
+        *[F.lit(None).cast(types[k]).alias(k) for k in k5],
+        F.lit(None).cast("bigint").alias("nl"), "nr")
+    return reduce(DataFrame.unionByName, [
+        _outcomes(step1, "medications_conditions"), _outcomes(step2, "gender"),
+        _outcomes(step3, "patients"), _outcomes(step4, "symptoms"),
+        _outcomes(step5.unionByName(unkeyed), "encounters")])

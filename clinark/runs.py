@@ -133,7 +133,8 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return combine.join_outcome_counts(_all_cleaned(spark, folder))
+    """Row counts of each wide-table join step (income values play no part)."""
+    return combine.join_outcome_counts(_all_cleaned(spark, folder, income_values=False))
 
 
 def join_medications_conditions(spark: SparkSession, folder: str) -> DataFrame:
