@@ -75,3 +75,25 @@ def test_hot_patient_partition_is_split(spark):
         for key in settings:
             spark.conf.unset(key)
     assert "SortMergeJoin(skew=true) [patient_id" in final
+
+
+def test_single_partition_steps_only_see_aggregated_rows(spark):
+    # Everything funnelled into one partition must already be reduced to one
+    # row per group (or be a bounded top-k), never raw table rows.
+    names = ["first_rows", "race_gender_share_rows", "race_gender_share_patients", "row_index",
+             "train_test_split", "distinct_values", "table_profile", "wide_null_counts",
+             "symptom_threshold_rate_rows", "symptom_threshold_rate_patients", "distinct_patients",
+             "medications_over_time", "duplicate_row_count", "duplicate_key_count",
+             "raw_null_counts", "negative_value_counts", "exact_median_income",
+             "approx_median_income", "join_outcome_counts"]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name in names:
+            lines = _plan(getattr(runs, name)(spark, data_dir("sf0.001"))).splitlines()
+            for i, line in enumerate(lines):
+                if "Exchange SinglePartition" in line:
+                    below = lines[i + 1]
+                    assert "HashAggregate" in below or "ObjectHashAggregate" in below \
+                        or "TakeOrderedAndProject" in below, (name, below)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
