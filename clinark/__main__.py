@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--raw", required=True, help="folder with <table>.parquet raw tables")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--workbooks", help="folder of condition workbooks to stage and clean")
+    parser.add_argument("--csv", default="",
+                        help="comma-separated raw tables to read from <raw>/<name>.csv instead of Parquet")
     parser.add_argument("--jdbc-url", help="database to publish the cleaned tables to")
     parser.add_argument("--jdbc-user")
     parser.add_argument("--jdbc-password")
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     ensure_checkpoint_dir(spark)
     props = {k: v for k, v in (("user", args.jdbc_user), ("password", args.jdbc_password),
                                 ("driver", args.jdbc_driver)) if v}
-    common = dict(conditions_workbooks=args.workbooks, jdbc_url=args.jdbc_url,
+    csv_tables = tuple(t for t in args.csv.split(",") if t)
+    common = dict(conditions_workbooks=args.workbooks, csv_tables=csv_tables, jdbc_url=args.jdbc_url,
                   jdbc_properties=props, csv_export=not args.no_csv)
     if args.job == "clean":
         for row in jobs.run_cleaning(spark, args.raw, args.out, **common).collect():

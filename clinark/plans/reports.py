@@ -121,3 +121,22 @@ def symptom_scores(symptoms: DataFrame, threshold: int = THRESHOLD) -> DataFrame
         "patient_id", "symptoms",
         *[s.alias(name) for s, name in zip(scores, SYMPTOM_NAMES)],
         all_at_least(scores, threshold).alias(f"all_at_least_{threshold}"))
+
+
+def race_gender_share(wide: DataFrame, unit: str = "rows") -> DataFrame:
+    """Shares per (race, gender): by medication rows (``unit="rows"``) or distinct patients."""
+    if unit == "rows":
+        return race_gender_share_rows(wide)
+    if unit == "patients":
+        return race_gender_share_patients(wide)
+    raise ValueError("unit must be 'rows' or 'patients'")
+
+
+def symptom_threshold_rate(wide: DataFrame, threshold: int = THRESHOLD,
+                           unit: str = "rows") -> DataFrame:
+    """Share with all four symptom scores at or above ``threshold``, by rows or by patients."""
+    if unit == "rows":
+        return symptom_threshold_rate_rows(wide, threshold)
+    if unit == "patients":
+        return symptom_threshold_rate_patients(wide, threshold)
+    raise ValueError("unit must be 'rows' or 'patients'")

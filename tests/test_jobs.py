@@ -62,3 +62,26 @@ def test_rerun_after_an_interrupted_run_replaces_partial_output(spark, scratch):
     assert _counter(wide) == _counter(runs.wide_table(spark, folder))
     meds = jobs.read_cleaned(spark, out)["medications"]
     assert _counter(meds) == _counter(runs.clean_medications(spark, folder))
+
+
+def test_raw_tables_from_csv_give_the_same_cleaned_tables(spark, scratch):
+    from clinark.sources.csv import csv_sink
+    from clinark.tables import load_raw
+
+    folder = data_dir("odd")
+    raw_dir = os.path.join(scratch, "raw")
+    csv_names = ("patients", "patient_gender", "symptoms", "medications")
+    for name in RAW_TABLES:
+        table = load_raw(spark, folder, name)
+        if name in csv_names:
+            csv_sink(table, os.path.join(raw_dir, f"{name}.csv"))
+        else:
+            table.write.parquet(os.path.join(raw_dir, f"{name}.parquet"))
+    out = os.path.join(scratch, "out")
+    counts = {r.table_name: (r.rows_read, r.rows_written)
+              for r in jobs.run_cleaning(spark, raw_dir, out, csv_tables=csv_names).collect()}
+    stored = jobs.read_cleaned(spark, out)
+    for name in RAW_TABLES:
+        want = getattr(runs, f"clean_{name}")(spark, folder)
+        assert _counter(stored[name]) == _counter(want), name
+        assert counts[name] == (load_raw(spark, folder, name).count(), want.count())
