@@ -13,14 +13,17 @@ NULL keys never match; NaN matches NaN; text compares exactly):
 Physical plan choices, which give exactly the same rows:
 
 * Steps 2 and 3 both join on patient_id alone, so gender is joined to
-  patients first (two small tables) and the large medication/condition
-  side is shuffled by patient_id once instead of twice.
-* A single patient can own a large share of all prescriptions.  Spark's
-  adaptive execution splits a skewed partition of a left outer join but
-  not of a full outer join, so the patient-keyed steps run as a left outer
-  join plus an anti join for the unmatched right rows.  The anti joins
-  probe key sets taken straight from the cleaned inputs (deduplicated
-  map-side), not from the large intermediate join.
+  patients first (two patient-level tables) and the large medication /
+  condition side is shuffled by patient_id once instead of twice.
+* One patient, or even one visit, can own a large share of all
+  prescriptions.  Spark's adaptive execution splits a skewed partition of
+  a left outer join but not of a full outer join, so every step runs as a
+  left outer join with the large side on the left, plus an anti join for
+  the unmatched right rows.  The anti joins probe key sets taken straight
+  from the cleaned inputs (one or a few columns, deduplicated map-side),
+  never from the large intermediate join.  In step 5 the large side is
+  put on the left; only prescription rows carry all six visit keys, so the
+  prescriptions' own keys are the probe.
 """
 
 from __future__ import annotations
@@ -45,9 +48,17 @@ def _ids(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [t.select(*PATIENT_KEYS) for t in tables])
 
 
-def join_medications_conditions(medications: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Step 1: many-to-many full outer join on (patient_id, encounter_id, start_date)."""
-    return full_outer_join(medications, conditions, MEDICATION_CONDITION_KEYS)
+def join_medications_conditions(medications: DataFrame, conditions: DataFrame,
+                                medication_keys: DataFrame | None = None) -> DataFrame:
+    """Step 1: many-to-many full outer join on (patient_id, encounter_id, start_date).
+
+    ``medication_keys`` may hold the medications' key values (any frame
+    with those columns, e.g. their distinct visit keys) to probe instead
+    of the medications themselves.
+    """
+    probe = medications if medication_keys is None else medication_keys
+    return full_outer_join_split(medications, conditions, MEDICATION_CONDITION_KEYS,
+                                 left_keys=probe.select(*MEDICATION_CONDITION_KEYS))
 
 
 def join_gender(step1: DataFrame, gender: DataFrame, step1_ids: DataFrame | None = None) -> DataFrame:
@@ -72,20 +83,35 @@ def join_symptoms(step3: DataFrame, symptoms: DataFrame, patients: DataFrame) ->
                                  left_keys=patients.select(*SYMPTOM_KEYS))
 
 
-def join_encounters(encounters: DataFrame, step4: DataFrame) -> DataFrame:
-    """Step 5: encounters full outer joined with the rest on the six visit keys."""
-    return full_outer_join(encounters, step4, ENCOUNTER_KEYS)
+def join_encounters(encounters: DataFrame, step4: DataFrame,
+                    medication_keys: DataFrame | None = None) -> DataFrame:
+    """Step 5: encounters full outer joined with the rest on the six visit keys.
+
+    Columns come as keys, encounter columns, then the others.  Given the
+    cleaned medications' visit keys (their rows are the only ones in
+    ``step4`` with all six keys), the large side runs on the left of a
+    skew-splittable join.
+    """
+    if medication_keys is None:
+        return full_outer_join(encounters, step4, ENCOUNTER_KEYS)
+    joined = full_outer_join_split(step4, encounters, ENCOUNTER_KEYS,
+                                   left_keys=medication_keys.select(*ENCOUNTER_KEYS))
+    first = [c for c in encounters.columns if c not in ENCOUNTER_KEYS]
+    rest = [c for c in step4.columns if c not in ENCOUNTER_KEYS]
+    return joined.select(*ENCOUNTER_KEYS, *first, *rest)
 
 
 def combine_tables(medications: DataFrame, conditions: DataFrame, gender: DataFrame,
                    patients: DataFrame, symptoms: DataFrame, encounters: DataFrame) -> DataFrame:
     """The 50-column wide table of the six cleaned tables (lazy)."""
-    meds_conds = join_medications_conditions(medications, conditions)
+    # The prescriptions' distinct visit keys, computed once, probe steps 1 and 5.
+    visit_keys = medications.select(*ENCOUNTER_KEYS).distinct()
+    meds_conds = join_medications_conditions(medications, conditions, visit_keys)
     people = full_outer_join(gender, patients, PATIENT_KEYS)
     with_people = full_outer_join_split(meds_conds, people, PATIENT_KEYS,
                                         left_keys=_ids(medications, conditions))
     with_symptoms = join_symptoms(with_people, symptoms, patients)
-    return join_encounters(encounters, with_symptoms).select(*WIDE_COLUMNS)
+    return join_encounters(encounters, with_symptoms, visit_keys).select(*WIDE_COLUMNS)
 
 
 def combine_cleaned(cleaned: Mapping[str, DataFrame]) -> DataFrame:
