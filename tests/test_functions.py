@@ -97,3 +97,10 @@ def test_format_share_and_percent(spark):
     rows = df.select(format_share(F.col("p"), F.col("n")), format_percent(F.col("p"))).collect()
     assert [tuple(r) for r in rows] == [("12.2%", "12.25%"), ("2", "0.50%"), ("4", "1.00%"),
                                         ("100.0%", "100.00%"), ("0", None)]
+
+
+def test_offset_date_time_text_versus_instant(spark):
+    df = _one_col(spark, ["2020-01-02T23:30:00-05:00"])
+    row = df.select(lenient_date("v").alias("text_date"),
+                    utc_date(F.to_timestamp("v")).alias("instant_date")).first()
+    assert (row.text_date, row.instant_date) == (dt.date(2020, 1, 2), dt.date(2020, 1, 3))
