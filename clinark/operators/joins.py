@@ -73,14 +73,17 @@ def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                        suffixes: tuple[str, str] = ("_x", "_y"),
-                       null_safe: bool = True, split: bool = False) -> DataFrame:
+                       null_safe: bool = True, split: bool = False,
+                       left_keys: DataFrame | None = None) -> DataFrame:
     """Join keeping both copies of clashing non-key columns, renamed with suffixes.
 
     Keys come first, once, taken from the left for a left join (coalesced
     for a full join); then the left's other columns, then the right's.
     With ``split`` a full join runs as a left join plus the right rows no
     left key matches (an anti join), which adaptive execution can split
-    when one key holds many left rows; the rows are the same.
+    when one key holds many left rows; the rows are the same.  ``left_keys``
+    (a frame with the key columns holding every left key value) spares the
+    anti join from re-evaluating the left side.
     """
     keys = list(keys)
     lcols = _non_keys(left, keys)
@@ -101,7 +104,8 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], h
         matched = lr.join(rr, on=cond, how="left").select(
             *[F.col(f"__l_{k}").alias(k) for k in keys],
             *[F.col(_q(lname[c])) for c in lcols], *[F.col(_q(rname[c])) for c in rcols])
-        probe = lr.select(*[F.col(f"__l_{k}") for k in keys]).distinct()
+        source = left if left_keys is None else left_keys
+        probe = source.select(*[F.col(_q(k)).alias(f"__l_{k}") for k in keys]).distinct()
         ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
         right_only = rr.join(probe, on=cond, how="left_anti").select(
             *[F.col(f"__r_{k}").alias(k) for k in keys],

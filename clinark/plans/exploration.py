@@ -48,7 +48,13 @@ def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     step = join_with_suffixes(cleaned["medications"], cleaned["conditions"],
                               MEDICATION_CONDITION_KEYS, how="full")
     # Patient-keyed steps use the skew-splittable form: one patient may own
-    # a large share of all prescriptions.
+    # a large share of all prescriptions.  Full joins keep every input row's
+    # id, so the ids of the tables joined so far (NULL included) are exactly
+    # the left keys the anti joins need.
+    ids = cleaned["medications"].select("patient_id").unionByName(
+        cleaned["conditions"].select("patient_id"))
     for name in ("patient_gender", "patients", "symptoms"):
-        step = join_with_suffixes(step, cleaned[name], ["patient_id"], how="full", split=True)
+        step = join_with_suffixes(step, cleaned[name], ["patient_id"], how="full", split=True,
+                                  left_keys=ids)
+        ids = ids.unionByName(cleaned[name].select("patient_id"))
     return join_with_suffixes(cleaned["encounters"], step, DRAFT_ENCOUNTER_KEYS, how="full")
