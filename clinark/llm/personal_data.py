@@ -32,6 +32,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DIGIT = re.compile("[0-9]")
 _TOKEN = re.compile(r"(?<!\S)[^\s0-9]{0,64}+[0-9]\S*+")
 _EDGES = "\"'()[]{}<>,;:.!?="
 _BEFORE = re.compile(r"(\S{1,40})\s+(\S{1,40})\s*$|(\S{1,40})\s*$")
@@ -58,6 +59,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
         else:
             low = at + 1
         at = text.find("@", low)
+    if not _DIGIT.search(text):
+        return out
     for m in _IP.finditer(text):
         if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split(".")):
             out.append((m.start(), 1, m.end()))
@@ -88,6 +91,8 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
 def _identifiers(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Words that hold a digit, without the marks around them, outside the given spans."""
     out, k = [], 0
+    if not _DIGIT.search(text):
+        return out
     for m in _TOKEN.finditer(text):
         word = m[0]
         start = m.start() + len(word) - len(word.lstrip(_EDGES))

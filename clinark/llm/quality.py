@@ -1,12 +1,14 @@
 """Quality classification with naive Bayes support vectors.
 
-A text is the set of its hashed character n-grams, each scaled by the log
-ratio of its frequencies in good and bad texts; a linear model with hinge
-loss is fitted on these by dual coordinate descent.
+A text is the set of its hashed character n-grams and of the forms of its word
+triples (which of the three are equal), each scaled by the log ratio of its
+frequencies in good and bad texts; a linear model with hinge loss is fitted on
+these by dual coordinate descent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinark.llm.ngrams import FEATURES, characters, distinct_features
+from clinark.llm.ngrams import FEATURES as CHARACTER_FEATURES
+from clinark.llm.ngrams import characters, distinct_features
 from clinark.llm.scan import scan_text
+from clinark.llm.words import SPACED, slices, word_hashes
 
 SIZES = (1, 2, 3)
 #: Labelled texts of each class that the classifier (ratios, margins, scale) is fitted on.
@@ -25,6 +29,20 @@ PASSES = 20
 GOOD = 0.7
 
 
+#: One more for each form of a word triple: all equal, the first two, the outer, the last two, none.
+FEATURES = CHARACTER_FEATURES + 5
+
+
+def _features(column: pa.Array) -> Iterator[np.ndarray]:
+    """The features of each text, in order."""
+    for (codes, starts), (_, text, offsets) in zip(characters(column, False), slices(column)):
+        words, bounds = word_hashes(text, offsets, SPACED)
+        first, middle, last = words[:-2], words[1:-1], words[2:]
+        form = np.select([(first == middle) & (middle == last), first == middle, first == last, middle == last], range(4), 4)
+        for grams, a, b in zip(distinct_features(codes, starts, SIZES), bounds, bounds[1:]):
+            yield np.append(grams, CHARACTER_FEATURES + np.unique(form[a:max(a, b - 2)])).astype(np.int32)
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -79,8 +97,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, doc_id: str = "
     texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(sample, "id")
 
     def build(column: pa.Array) -> list[pa.Array]:
-        rows = [r for codes, starts in characters(column, False) for r in distinct_features(codes, starts, SIZES)]
-        return [pa.array(rows, pa.list_(pa.int32()))]
+        return [pa.array(list(_features(column)), pa.list_(pa.int32()))]
 
     table = scan_text(texts, "text", ["id", "good"], "features array<int>", build).toArrow().sort_by("id")
     y = np.where(table["good"].to_numpy() == 1, 1, -1) if table.num_rows else np.empty(0)
@@ -111,14 +128,12 @@ def score_quality(documents: DataFrame, trained: tuple[QualityModel, np.ndarray]
     shared = documents.sparkSession.sparkContext.broadcast(trained)  # a fixed number of features
 
     def build(column: pa.Array) -> list[pa.Array]:
-        scores = []
-        for codes, starts in characters(column, False):
-            if shared.value is None:
-                scores += [0.5] * (len(starts) - 1)
-                continue
+        if shared.value is None:
+            scores = [0.5] * len(column)
+        else:
             model, ratio = shared.value
-            margin = _margins(list(distinct_features(codes, starts, SIZES)), ratio, model.weights)
-            scores += (1 / (1 + np.exp(-(model.slope * margin + model.shift)))).tolist()
+            margin = np.array([_margins([r], ratio, model.weights)[0] for r in _features(column)])
+            scores = (1 / (1 + np.exp(-(model.slope * margin + model.shift)))).tolist()
         return [pa.array(scores, pa.float64()), pa.array([int(s >= GOOD) for s in scores], pa.int32())]
 
     return scan_text(documents, text, keep, "score double, predicted int", build)
