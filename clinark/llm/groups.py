@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 def tiled(df: DataFrame, key: str, blocks: Column, spread: str) -> DataFrame:
     """Deal a group into ``blocks`` parts by its ``spread`` column and pair the parts with each other.
 
-    Adds part and tile: rows of a tile are those of two parts (or of one, when
-    it meets itself), so every two rows of a group share a tile.
+    Adds part, other and tile: a tile holds the rows of two parts (or of one,
+    when it meets itself), so every two rows of a group share a tile; each
+    row's ``other`` is the part that it meets there.
     """
     part = df.withColumn("blocks", blocks.cast("int")).withColumn(
         "part", F.pmod(F.xxhash64(spread, F.lit(17)), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     return (part.withColumn("other", other)
             .withColumn("tile", F.xxhash64(key, F.least("part", "other"), F.greatest("part", "other")))
-            .drop("other", "blocks"))
+            .drop("blocks"))
 
 
 def by_group(df: DataFrame, key: str, schema: str, work: Callable[[pa.Table], pa.Table | None]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinark.llm import contamination, language, mixing, near_duplicates as near, personal_data as pii, quality
+from clinark.llm import contamination, language, main_text as pages, mixing, near_duplicates as near, personal_data as pii, quality
+from clinark.llm import secrets, similar_vectors as vectors, urls
 from clinark.llm.scan import in_fold
 
 
@@ -56,3 +57,23 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of every document."""
     mixed = mixing.mix(_table(spark, folder, "documents").select("doc_id", "source", "text"), F.array("source"), F.col("doc_id"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_main_text(_table(spark, folder, "pages"), ["page_id", "url"])
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly parallel vectors of the same label that every vector belongs to."""
+    return vectors.similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return urls.judge_urls(_table(spark, folder, "pages"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Strings in all documents that may be secrets, and whether they are taken for ones."""
+    return secrets.find_secrets(_table(spark, folder, "documents"))
