@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clinark.llm.scan import stored
+
 #: (host with path, verdict): for the host and all its subdomains, where the URL's path starts with the rule's.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 #: Levels of the tree; what lies deeper belongs to its branch there.
@@ -67,7 +69,8 @@ def path_templates(urls: DataFrame) -> DataFrame:
         forms = placed.join(many, ["host", "above"], "left").withColumn(
             "template", F.when(F.col("many") & here.isNotNull(), wild).otherwise(F.col("template"))).drop("above", "many")
     sums = [F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked")]
-    tree = forms.groupBy("host", "template").agg(*sums)
+    forms = stored(forms, "urls")
+    tree = stored(forms.groupBy("host", "template").agg(*sums), "urls")
     every = tree.agg(((F.coalesce(F.sum("blocked"), F.lit(0)) + PRIOR / 2) / (F.coalesce(F.sum("labelled"), F.lit(0)) + PRIOR)).alias("share")).first()[0]
     judged = tree.select("host", "template", F.lit(every).alias("share"))
     for level in range(DEPTH + 1):
