@@ -22,6 +22,12 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 #: The seeded order is summed in 2**STEP_BITS steps, and the one where the sum is reached in as many again.
 STEP_BITS = 10
+#: Plans of up to so many patterns (a few MB) go to every task; larger ones are joined by shuffling.
+BROADCAST_PATTERNS = 20_000
+
+
+def _small(plan: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(plan) if rows <= BROADCAST_PATTERNS else plan
 
 
 def word_count(text: str = "text") -> Column:
@@ -109,7 +115,7 @@ def _reached(words: DataFrame, wanted: dict[tuple, float]) -> list[tuple]:
         if fine:
             edges = spark.createDataFrame([(list(p), x[1] // steps) for p, x in found.items()],
                                           "pattern array<string>, edge long")
-            part = words.join(edges, "pattern").where(step == F.col("edge"))
+            part = words.join(_small(edges, len(found)), "pattern").where(step == F.col("edge"))
             step = F.col("spot") % steps
         sums: dict[tuple, dict] = {}
         for row in part.groupBy("pattern", step.alias("step")).agg(F.sum("size").alias("n")).toLocalIterator():
@@ -155,5 +161,5 @@ def mix(documents: DataFrame, sources: Column, order: Column, text: str = "text"
         [(p, n, at, sizes[p[0]], targets[p[0]]) for p, n, at in _reached(words, route(patterns, targets))],
         f"{pattern} array<string>, {times} int, {edge} long, source_size long, target double")
     copies = F.least(F.col(times) + (F.col(spot) < F.col(edge)).cast("int"), F.lit(REPEATS))
-    return (sized.join(plan, pattern).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+    return (sized.join(_small(plan, len(patterns)), pattern).withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .withColumn("taken", F.col("size") * F.col("copies")).drop(pattern, spot, times, edge))
