@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
 # Raw date-times accepted as ISO-8601: date, 'T', time, optional 'Z' (UTC).
-ISO_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z?$"
+ISO_DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)Z?\z"
 
 
 def lenient_date(col: Column | str) -> Column:
@@ -21,7 +24,8 @@ def lenient_date(col: Column | str) -> Column:
     failing the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.try_cast("date")
+    partial = F.regexp_extract(c, r"(?s)^\s*(\d{4}(?:-\d{1,2})?)[T ].*$", 1)  # y or y-m, and more after it
+    return F.coalesce(c.try_cast("date"), partial.try_cast("date"))
 
 
 def utc_date(col: Column | str) -> Column:
@@ -39,16 +43,21 @@ def strict_iso_timestamp(col: Column | str, name: str | None = None) -> Column:
     join keyed on these timestamps never silently loses rows.
     """
     c = F.col(col) if isinstance(col, str) else col
-    label = name or (col if isinstance(col, str) else "value")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_DATETIME_PATTERN, i).cast("int")
-
-    parsed = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5),
-                                  part(6).cast("decimal(8,6)"), F.lit("UTC"))
-    valid = c.rlike(ISO_DATETIME_PATTERN) & parsed.isNotNull()
-    message = F.concat(F.lit(f"{label} holds a value that is not an ISO-8601 date-time: '"),
-                       c, F.lit("'"))
-    return (F.when(c.isNull(), F.lit(None).cast("timestamp"))
-            .when(valid, parsed)
-            .otherwise(F.raise_error(message).cast("timestamp")))
+    return F.when(_is_iso(c, name or (col if isinstance(col, str) else "value")), _iso_instant(c))
+
+
+def _iso_instant(c: Column) -> Column:
+    part = [F.regexp_extract(c, ISO_DATETIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
+    return F.try_make_timestamp(*part[:5], part[5].cast("decimal(8,6)"), F.lit("UTC"))
+
+
+def _is_iso(c: Column, label: str) -> Column:
+    """True, or an error that names the column and the value; NULL counts as true."""
+    valid = c.isNull() | (c.rlike(ISO_DATETIME_PATTERN) & _iso_instant(c).isNotNull())
+    message = F.concat(F.lit(f"{label} holds a value that is not an ISO-8601 date-time: '"), c, F.lit("'"))
+    return F.assert_true(valid, message).isNull()
+
+
+def require_iso_timestamps(df: DataFrame, *names: str) -> DataFrame:
+    """The same rows; any malformed date-time fails the job, whichever columns are read afterwards."""
+    return df.where(reduce(and_, [_is_iso(F.col(name), name) for name in names]))

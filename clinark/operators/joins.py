@@ -36,7 +36,7 @@ def full_outer_join_split(left: DataFrame, right: DataFrame, keys: Sequence[str]
     full outer join, so this form keeps a key that holds a large share of
     the left rows from landing in one task.  The right-only rows come from
     an anti join against ``left_keys``: any frame whose rows carry every key
-    value present on the left (defaults to the left's distinct keys).  Pass
+    value present on the left (defaults to the left's keys).  Pass
     a cheaper frame when the left side is itself an expensive join.
     """
     keys = list(keys)
@@ -45,7 +45,7 @@ def full_outer_join_split(left: DataFrame, right: DataFrame, keys: Sequence[str]
     matched = left.join(right, on=keys, how="left")
     if left_keys is None:
         left_keys = left.select(*keys)
-    probe = left_keys.select(*keys).distinct()
+    probe = left_keys.select(*keys)  # not made distinct: the skewed side of a join must not be an aggregate to be split
     right_only = right.join(probe, on=keys, how="left_anti")
     ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
     right_only = right_only.select(
@@ -55,22 +55,6 @@ def full_outer_join_split(left: DataFrame, right: DataFrame, keys: Sequence[str]
     return matched.select(*keys, *lcols, *rcols).unionByName(right_only)
 
 
-def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join where NULL keys match each other; keys are coalesced."""
-    keys = list(keys)
-    lk = {k: f"__l_{k}" for k in keys}
-    rk = {k: f"__r_{k}" for k in keys}
-    lr = left.select(*[F.col(_q(c)).alias(lk.get(c, c)) for c in left.columns])
-    rr = right.select(*[F.col(_q(c)).alias(rk.get(c, c)) for c in right.columns])
-    cond: Column = reduce(lambda a, b: a & b,
-                          [F.col(lk[k]).eqNullSafe(F.col(rk[k])) for k in keys])
-    joined = lr.join(rr, on=cond, how="full")
-    return joined.select(
-        *[F.coalesce(F.col(lk[k]), F.col(rk[k])).alias(k) for k in keys],
-        *[F.col(_q(c)) for c in _non_keys(left, keys)],
-        *[F.col(_q(c)) for c in _non_keys(right, keys)])
-
-
 def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
                        suffixes: tuple[str, str] = ("_x", "_y"),
                        null_safe: bool = True, split: bool = False,
@@ -105,7 +89,7 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], h
             *[F.col(f"__l_{k}").alias(k) for k in keys],
             *[F.col(_q(lname[c])) for c in lcols], *[F.col(_q(rname[c])) for c in rcols])
         source = left if left_keys is None else left_keys
-        probe = source.select(*[F.col(_q(k)).alias(f"__l_{k}") for k in keys]).distinct()
+        probe = source.select(*[F.col(_q(k)).alias(f"__l_{k}") for k in keys])
         ltypes = dict((f.name, f.dataType) for f in left.schema.fields)
         right_only = rr.join(probe, on=cond, how="left_anti").select(
             *[F.col(f"__r_{k}").alias(k) for k in keys],
@@ -123,16 +107,6 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, keys: Sequence[str], h
                          *[F.col(_q(rname[c])) for c in rcols])
 
 
-def left_join_chain(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str],
-                    suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left-join each table in turn onto ``base`` with null-safe keys.
-
-    Clashing non-key columns are kept twice with suffixes, as a pandas
-    ``merge`` would; a name that clashes again later gets the suffix again.
-    """
-    return reduce(lambda acc, other: join_with_suffixes(acc, other, keys, "left", suffixes),
-                  others, base)
-
 
 def join_outcomes(left: DataFrame, right: DataFrame, keys: Sequence[str], name: str,
                   split: bool = False,

@@ -132,17 +132,27 @@ def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col("__n") > 1).alias("repeated_key_values"))
 
 
+#: Tasks that the rows of one repeated key are dealt to.
+KEY_PARTS = 16
+
+
 def duplicate_key_rows(df: DataFrame, keys: Sequence[str], name: str = "occurrences") -> DataFrame:
     """Every row whose key occurs in two or more rows, with the occurrence count.
 
-    Counts are aggregated per key first (a hot key collapses map-side), and
-    only repeated keys are joined back; the join is an inner join, which
-    adaptive execution can split when one key holds many rows.
+    NULL keys count as equal.  Counts are aggregated per key first (a hot key
+    collapses map-side), and only repeated keys are joined back.  Each row
+    looks for its key in one of ``KEY_PARTS`` copies, so that the rows of a hot
+    key go to as many tasks.
     """
     keys = list(keys)
-    counts = (df.groupBy(*[_q(k) for k in keys]).agg(F.count(F.lit(1)).alias(name))
-              .where(F.col(name) > 1))
-    return df.join(counts, on=keys, how="inner").select(*[_q(c) for c in df.columns], F.col(name))
+    counts = (df.groupBy(*[_q(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias(name))
+              .where(F.col(name) > 1)
+              .withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1)))))
+    rows = df.withColumn("__row", F.pmod(F.xxhash64(*[_q(c) for c in df.columns], F.monotonically_increasing_id()), F.lit(KEY_PARTS)))
+    same = F.col("__row") == F.col("__part")
+    for i, k in enumerate(keys):
+        same = same & rows[f"`{k}`"].eqNullSafe(counts[f"__k{i}"])
+    return rows.join(counts, same).select(*[rows[f"`{c}`"] for c in df.columns], counts[name])
 
 
 def negative_value_counts(df: DataFrame, cols: Sequence[str], table_name: str) -> DataFrame:

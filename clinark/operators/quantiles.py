@@ -2,10 +2,9 @@
 
 ``percentile_disc`` keeps every value of a column in one aggregation
 buffer, which does not survive a billion-row table.  ``exact_lower_quantile``
-instead narrows a value bracket around the wanted rank with Spark's
-mergeable quantile sketch, confirms the bracket with exact counts, and
-ranks only the values inside it; the final ranking step never sees more
-than ``bracket_rows`` values.
+instead counts the rows of each value, range-partitions these counts and
+sums each partition, so that only the partition holding the wanted rank is
+ranked, whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,63 +34,31 @@ def _clean_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(v.alias("v")).where(keep)
 
 
-def _in_bracket(lo: object | None, hi: object | None) -> Column:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("v") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("v") <= F.lit(hi))
-    return cond
-
-
-def exact_lower_quantile(df: DataFrame, column: str, q: float = 0.5,
-                         bracket_rows: int = 2_000_000, accuracy: int = 10_000,
-                         max_rounds: int = 8) -> QuantileResult:
+def exact_lower_quantile(df: DataFrame, column: str, q: float = 0.5) -> QuantileResult:
     """The value at 1-based rank ``ceil(n*q)`` of the sorted non-NULL, non-NaN values.
 
     For ``q=0.5`` this is the lower median, never an interpolation
     (-5, 10, 20, 30 gives 10).  Returns ``QuantileResult(None, 0)`` for
-    an empty column.
+    an empty column.  The counts per value are checkpointed once to the
+    session's shared checkpoint folder, so that their partitions stay the same.
     """
+    from ..session import ensure_checkpoint_dir
+
     if not 0 < q <= 1:
         raise ValueError("q must be in (0, 1]")
-    values = _clean_values(df, column)
-    n = values.count()
-    if n == 0:
-        return QuantileResult(None, 0)
-    k = max(1, math.ceil(n * q))
-
-    lo: object | None = None
-    hi: object | None = None
-    below = 0            # values strictly below lo
-    inside = n           # values within [lo, hi]
-    margin = 2.0 / accuracy
-    rounds = 0
-    while inside > bracket_rows and rounds < max_rounds:
-        rounds += 1
-        p = (k - below) / inside
-        p_lo, p_hi = max(0.0, p - margin), min(1.0, p + margin)
-        bracket = values.where(_in_bracket(lo, hi))
-        new_lo, new_hi = bracket.agg(
-            F.percentile_approx("v", [p_lo, p_hi], accuracy).alias("b")).first()["b"]
-        counts = values.agg(
-            F.count_if(F.col("v") < F.lit(new_lo)).alias("below"),
-            F.count_if(F.col("v") <= F.lit(new_hi)).alias("upto")).first()
-        if counts["below"] < k <= counts["upto"]:
-            new_inside = counts["upto"] - counts["below"]
-            if new_inside >= inside:
-                break
-            lo, hi, below, inside = new_lo, new_hi, counts["below"], new_inside
-        else:
-            break
-
-    target = k - below
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (values.where(_in_bracket(lo, hi))
-              .groupBy("v").agg(F.count("*").alias("c"))
-              .withColumn("upto", F.sum("c").over(w)))
-    value = ranked.where(F.col("upto") >= F.lit(target)).agg(F.min("v").alias("m")).first()["m"]
-    return QuantileResult(value, n)
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = (_clean_values(df, column).groupBy("v").agg(F.count("*").alias("c"))
+              .repartitionByRange("v").checkpoint(eager=True).withColumn("part", F.spark_partition_id()))
+    sizes = sorted(counts.groupBy("part").agg(F.sum("c").alias("c")).collect())
+    n = sum(size["c"] for size in sizes)
+    target = max(1, math.ceil(n * q))
+    for size in sizes:
+        if target <= size["c"]:
+            upto = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+            ranked = counts.where(F.col("part") == size["part"]).withColumn("upto", upto)
+            return QuantileResult(ranked.where(F.col("upto") >= target).agg(F.min("v")).first()[0], n)
+        target -= size["c"]
+    return QuantileResult(None, 0)
 
 
 def exact_median(df: DataFrame, column: str) -> QuantileResult:

@@ -44,6 +44,7 @@ def _project(raw: DataFrame, table: str,
 
 
 def _complete(df: DataFrame, table: str, required: list[str] | None = None) -> DataFrame:
+    """Drop rows where a required column (all if None) is NULL or NaN."""
     fields = CLEAN_SCHEMAS[table].fields
     if required is not None:
         fields = [f for f in fields if f.name in required]
@@ -60,7 +61,7 @@ def income_median(raw_patients: DataFrame) -> object | None:
 
 
 def clean_patients(raw: DataFrame, median: object | None = None,
-                   compute_median: bool = True) -> DataFrame:
+                   compute_median: bool = True, required: list[str] | None = None) -> DataFrame:
     """Rename, drop sparse columns, fill unknowns, parse birth dates, impute incomes.
 
     GENDER, SUFFIX and DEATHDATE are dropped.  Negative incomes become the
@@ -78,14 +79,15 @@ def clean_patients(raw: DataFrame, median: object | None = None,
     steps["birth_date"] = lenient_date
     steps["annual_income"] = lambda col: F.when(col < 0, F.lit(median).cast("double")).otherwise(
         col.cast("double"))
-    return _complete(_project(raw, "patients", steps), "patients")
+    return _complete(_project(raw, "patients", steps), "patients", required)
 
 
-def clean_medications(raw: DataFrame) -> DataFrame:
+def clean_medications(raw: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Lower-case ids, parse dates, fill missing reasons, clamp negatives, drop incomplete rows.
 
     Every row with a NULL or NaN left is dropped, so ongoing prescriptions
-    (no stop date) and unparseable start dates do not survive.
+    (no stop date) and unparseable start dates do not survive, unless
+    ``required`` names the columns that must not be missing.
     """
     t = _types("medications")
     steps: dict[str, Callable[[Column], Column]] = {
@@ -96,10 +98,10 @@ def clean_medications(raw: DataFrame) -> DataFrame:
     }
     for c in ("base_cost", "payer_coverage", "dispense_count", "total_cost"):
         steps[c] = lambda col, c=c: clamp_expr(col, t[c])
-    return _complete(_project(raw, "medications", steps), "medications")
+    return _complete(_project(raw, "medications", steps), "medications", required)
 
 
-def clean_symptoms(raw: DataFrame) -> DataFrame:
+def clean_symptoms(raw: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Drop gender and end age, clamp negative symptom counts, drop incomplete rows.
 
     The dropped columns never enter the completeness check, so a NULL end
@@ -108,10 +110,10 @@ def clean_symptoms(raw: DataFrame) -> DataFrame:
     """
     t = _types("symptoms")
     steps = {"symptom_count": lambda col: clamp_expr(col, t["symptom_count"])}
-    return _complete(_project(raw, "symptoms", steps), "symptoms")
+    return _complete(_project(raw, "symptoms", steps), "symptoms", required)
 
 
-def clean_conditions(raw: DataFrame) -> DataFrame:
+def clean_conditions(raw: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Drop the stop date, lower-case ids, normalise descriptions, parse the start date.
 
     Descriptions are lower-cased, stripped of U+0020 at both ends, capitalised
@@ -120,7 +122,7 @@ def clean_conditions(raw: DataFrame) -> DataFrame:
     """
     steps = {"patient_id": lower_id, "encounter_id": lower_id, "start_date": lenient_date,
              "condition_description": lambda col: collapse_whitespace(title_case_spaces(col))}
-    return _complete(_project(raw, "conditions", steps), "conditions")
+    return _complete(_project(raw, "conditions", steps), "conditions", required)
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:

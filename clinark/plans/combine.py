@@ -104,10 +104,10 @@ def join_encounters(encounters: DataFrame, step4: DataFrame,
 def combine_tables(medications: DataFrame, conditions: DataFrame, gender: DataFrame,
                    patients: DataFrame, symptoms: DataFrame, encounters: DataFrame) -> DataFrame:
     """The 50-column wide table of the six cleaned tables (lazy)."""
-    # The prescriptions' distinct visit keys, computed once, probe steps 1 and 5.
-    visit_keys = medications.select(*ENCOUNTER_KEYS).distinct()
+    # The prescriptions' visit keys probe steps 1 and 5.
+    visit_keys = medications.select(*ENCOUNTER_KEYS)
     meds_conds = join_medications_conditions(medications, conditions, visit_keys)
-    people = full_outer_join(gender, patients, PATIENT_KEYS)
+    people = full_outer_join_split(gender, patients, PATIENT_KEYS)
     with_people = full_outer_join_split(meds_conds, people, PATIENT_KEYS,
                                         left_keys=_ids(medications, conditions))
     with_symptoms = join_symptoms(with_people, symptoms, patients)

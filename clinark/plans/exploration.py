@@ -3,10 +3,9 @@
 * ``join_medications_conditions`` -- the first wide-table step on its own.
 * ``join_medications_encounters`` -- medications left-joined to encounters,
   both copies of clashing columns kept with ``_x``/``_y`` suffixes.
-* ``left_join_chain`` -- medications left-joined to every other table on
-  patient id alone, as a pandas ``merge`` chain would do it.  Its output is
-  a per-patient product (prescriptions x diagnoses x visits ...), so it
-  grows much faster than its inputs; use it on cohorts, not for reports.
+* ``left_join_chain_sizes`` -- how many rows medications left-joined to every
+  other table on patient id alone would give for each patient.  The chain
+  itself is a product (prescriptions x diagnoses x visits ...) and not built.
 * ``null_safe_outer_chain`` -- a draft of the wide table where NULL keys
   match each other, symptoms join on patient id alone and the encounter
   join leaves coverage out of its keys.
@@ -17,9 +16,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..operators.joins import join_with_suffixes
-from ..operators.joins import left_join_chain as _chain
 from .combine import MEDICATION_CONDITION_KEYS
 from .combine import join_medications_conditions as _step1
 
@@ -36,11 +35,27 @@ def join_medications_encounters(medications: DataFrame, encounters: DataFrame) -
     return join_with_suffixes(medications, encounters, ["patient_id", "encounter_id"], how="left")
 
 
-def left_join_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    """Medications left-joined to conditions, gender, patients, symptoms, encounters on patient_id."""
-    others = [cleaned[n] for n in ("conditions", "patient_gender", "patients", "symptoms",
-                                   "encounters")]
-    return _chain(cleaned["medications"], others, ["patient_id"])
+CHAIN = {"medications": "medication_rows", "conditions": "condition_rows", "patient_gender": "gender_rows",
+         "patients": "patient_rows", "symptoms": "symptom_rows", "encounters": "encounter_rows"}
+
+
+def left_join_chain_sizes(cleaned: Mapping[str, DataFrame], cohort: DataFrame) -> DataFrame:
+    """Rows of each table, and of their left-join chain from medications, for each patient of ``cohort``.
+
+    ``cohort`` has a patient_id column; ids may repeat, NULL is left out.  A
+    table without the patient leaves the number of chain rows as it is.
+    """
+    rows = cohort.select("patient_id", F.lit(None).cast("string").alias("table"))
+    for name in CHAIN:
+        rows = rows.union(cleaned[name].select("patient_id", F.lit(name)))
+    counts = (rows.where("patient_id is not null").groupBy("patient_id")
+              .agg(F.count_if(F.col("table").isNull()).alias("wanted"),
+                   *[F.count_if(F.col("table") == name).alias(column) for name, column in CHAIN.items()])
+              .where("wanted > 0").drop("wanted"))
+    size = F.col("medication_rows").cast("decimal(38,0)")
+    for column in list(CHAIN.values())[1:]:
+        size = (size * F.greatest(F.col(column), F.lit(1)).cast("decimal(19,0)")).cast("decimal(38,0)")
+    return counts.withColumn("chain_rows", size)
 
 
 def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:

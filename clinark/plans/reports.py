@@ -17,6 +17,8 @@ from ..functions.text import concat_label
 from ..operators.columns import filter_not_null
 from ..operators.profiling import percent_of_total
 
+from .combine import ENCOUNTER_KEYS
+
 THRESHOLD = 30
 
 
@@ -108,6 +110,38 @@ def symptom_threshold_rate_patients(wide: DataFrame, threshold: int = THRESHOLD)
     return _with_percent(counted)
 
 
+def symptom_threshold_rate_patients_of_tables(cleaned: Mapping[str, DataFrame],
+                                              threshold: int = THRESHOLD) -> DataFrame:
+    """Same rate as :func:`symptom_threshold_rate_patients` of the wide table, without its joins.
+
+    Every symptom record reaches the wide table with its own patient id.
+    """
+    passing = (cleaned["symptoms"].where(symptom_flag("symptoms", threshold)).select("patient_id").distinct()
+               .agg(F.count(F.lit(1)).alias("n"), F.lit(0).cast("long").alias("all")))
+    total = distinct_patients_of_tables(cleaned).select(F.lit(0).cast("long"), "distinct_patients")
+    return _with_percent(passing.union(total).agg(F.sum("n").alias("passing"), F.sum("all").alias("total")))
+
+
+def race_gender_share_patients_of_tables(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Same shares as :func:`race_gender_share_patients` of the wide table, from distinct ids.
+
+    A patient's race and gender meet where the tables join on the patient id.
+    Symptom records that match no patient bring their own race, and visits
+    without a prescription bring neither.
+    """
+    ids = cleaned["medications"].select("patient_id").union(cleaned["conditions"].select("patient_id")).distinct()
+    gender = cleaned["patient_gender"].select("patient_id", "gender").distinct()
+    patients = cleaned["patients"].select("patient_id", "race", "ethnicity")
+    known = (ids.join(gender, "patient_id", "full").join(patients.distinct(), "patient_id", "full")
+             .select("patient_id", "race", "gender"))
+    none = F.lit(None).cast("string")
+    symptoms = (cleaned["symptoms"].join(patients, ["patient_id", "race", "ethnicity"], "left_anti")
+                .select("patient_id", "race", none.alias("gender")))
+    visits = (cleaned["encounters"].join(cleaned["medications"].select(*ENCOUNTER_KEYS), ENCOUNTER_KEYS, "left_anti")
+              .select("patient_id", none.alias("race"), none.alias("gender")))
+    return race_gender_share_patients(known.union(symptoms).union(visits))
+
+
 def _with_percent(counted: DataFrame) -> DataFrame:
     percent = F.try_divide(F.col("passing") * F.lit(100.0), F.col("total"))
     return counted.select("passing", "total", percent.alias("percent")).withColumn(

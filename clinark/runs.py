@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions.dates import strict_iso_timestamp
+from .functions.dates import require_iso_timestamps, strict_iso_timestamp
 from .operators import profiling
 from .operators.ordering import first_rows as _first_rows
 from .operators.ordering import row_index as _row_index
@@ -108,7 +108,7 @@ def parquet_sink(spark: SparkSession, folder: str, out: str | None = None) -> Da
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Raw medication START/STOP with their UTC instants; a malformed value fails the job."""
-    raw = load_raw(spark, folder, "medications")
+    raw = require_iso_timestamps(load_raw(spark, folder, "medications"), "START", "STOP")
     return raw.select("START", "STOP", strict_iso_timestamp("START", "START").alias("start_ts"),
                       strict_iso_timestamp("STOP", "STOP").alias("stop_ts"))
 
@@ -147,8 +147,10 @@ def join_with_suffixes(spark: SparkSession, folder: str) -> DataFrame:
                                                    _cleaned(spark, folder, "encounters"))
 
 
-def left_join_chain(spark: SparkSession, folder: str) -> DataFrame:
-    return exploration.left_join_chain(_all_cleaned(spark, folder))
+def left_join_chain_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows the left-join chain on patient id yields for every patient with prescriptions."""
+    cleaned = _all_cleaned(spark, folder, income_values=False)
+    return exploration.left_join_chain_sizes(cleaned, cleaned["medications"].select("patient_id"))
 
 
 def null_safe_outer_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +293,8 @@ def race_gender_share_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_gender_share_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.race_gender_share_patients(_wide(spark, folder, income_values=False))
+    """Counted from the ids that the wide table's joins bring together, without building its rows."""
+    return reports.race_gender_share_patients_of_tables(_all_cleaned(spark, folder, income_values=False))
 
 
 def symptom_threshold_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +302,8 @@ def symptom_threshold_rate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def symptom_threshold_rate_patients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.symptom_threshold_rate_patients(_wide(spark, folder, income_values=False))
+    """Counted from the cleaned tables: every patient of the wide table keeps its symptom records."""
+    return reports.symptom_threshold_rate_patients_of_tables(_all_cleaned(spark, folder, income_values=False))
 
 
 def symptom_scores(spark: SparkSession, folder: str) -> DataFrame:

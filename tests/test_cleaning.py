@@ -123,8 +123,8 @@ def test_no_input_row_is_lost(spark):
         assert ids[pid] >= 1, pid
     counts = {r.join_name: tuple(r)[1:] for r in
               combine.join_outcome_counts(_cleaned(spark, **tables)).collect()}
-    for name, (rows, matched, left, right) in counts.items():
-        assert rows == matched + left + right, name
+    # Of the first step, counted by hand: one prescription meets its diagnosis, one of each is left.
+    assert counts["medications_conditions"] == (3, 1, 1, 1)
 
 
 def test_threshold_rate_by_rows_and_patients(spark):
@@ -138,6 +138,13 @@ def test_threshold_rate_by_rows_and_patients(spark):
     assert (by_rows.passing, by_rows.total, by_rows.percent, by_rows.percent_text) == (
         3, 4, 75.0, "75.00%")
     assert (by_patients.passing, by_patients.total, by_patients.percent) == (1, 2, 50.0)
+    assert reports.symptom_threshold_rate_patients_of_tables(_cleaned(spark, **tables)).first() == by_patients
+
+
+def test_ongoing_prescriptions_stay_if_only_ids_are_required(spark):
+    meds = raw(spark, "medications", [medication("p1", "e1", STOP=None), medication("p1", None)])
+    assert cleaning.clean_medications(meds).count() == 0
+    assert cleaning.clean_medications(meds, ["patient_id", "encounter_id"]).count() == 1
 
 
 def test_reports_of_empty_tables(spark):

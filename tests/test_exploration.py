@@ -54,14 +54,16 @@ def _rows(df_or_pdf, columns):
     return Counter(tuple(_norm(v) for v in r) for r in records)
 
 
-def test_left_join_chain_matches_pandas(spark):
-    got = exploration.left_join_chain(_frames(spark))
+def test_left_join_chain_sizes_match_pandas(spark):
+    frames = _frames(spark)
+    cohort = spark.createDataFrame([("p1",), ("p1",), ("p2",), ("p4",), ("new",), (None,)], "patient_id string")
+    got = {r.patient_id: r for r in exploration.left_join_chain_sizes(frames, cohort).collect()}
     want = _pandas("medications")
     for name in ("conditions", "patient_gender", "patients", "symptoms", "encounters"):
         want = want.merge(_pandas(name), on="patient_id", how="left", suffixes=("_x", "_y"))
-    assert got.columns[0] == "patient_id"
-    assert sorted(got.columns) == sorted(want.columns)
-    assert _rows(got, got.columns) == _rows(want, got.columns)
+    sizes = want.groupby("patient_id").size().to_dict()
+    assert {k: int(r.chain_rows) for k, r in got.items()} == {"p1": sizes["p1"], "p2": sizes["p2"], "p4": 0, "new": 0}
+    assert tuple(got["p1"])[1:7] == (2, 2, 2, 1, 2, 1)
 
 
 def test_null_safe_outer_chain_matches_pandas(spark):

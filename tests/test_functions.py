@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from clinark.functions.dates import lenient_date, strict_iso_timestamp, utc_date
+from clinark.functions.dates import lenient_date, require_iso_timestamps, strict_iso_timestamp, utc_date
 from clinark.functions.formatting import format_percent, format_share
 from clinark.functions.scores import all_at_least, symptom_score
 from clinark.functions.text import collapse_whitespace, concat_label, lower_id, title_case_spaces
@@ -104,3 +104,19 @@ def test_offset_date_time_text_versus_instant(spark):
     row = df.select(lenient_date("v").alias("text_date"),
                     utc_date(F.to_timestamp("v")).alias("instant_date")).first()
     assert (row.text_date, row.instant_date) == (dt.date(2020, 1, 2), dt.date(2020, 1, 3))
+
+
+def test_lenient_date_of_a_month_with_more_after_it(spark):
+    df = _one_col(spark, ["2020-01T10", "2020 x", "2020-02", "2020-13T1", "2020x"])
+    got = [r[0] for r in df.select(lenient_date(F.col(df.columns[0]))).collect()]
+    assert got == [dt.date(2020, 1, 1), dt.date(2020, 1, 1), dt.date(2020, 2, 1), None, None]
+
+
+@pytest.mark.parametrize("bad", ["2020-01-01T00:00:00Z\n", "2020-01-01T00:00:60Z", ""])
+def test_malformed_timestamps_fail_whatever_is_read(spark, bad):
+    rows = [("2020-01-01T00:00:00Z", None), (None, bad)]
+    df = require_iso_timestamps(spark.createDataFrame(rows, "START string, STOP string"), "START", "STOP")
+    for read in (df.count, df.select("START").collect):
+        with pytest.raises(Exception, match="STOP holds"):
+            read()
+    assert require_iso_timestamps(df.sparkSession.createDataFrame(rows[:1], "START string, STOP string"), "START", "STOP").count() == 1

@@ -128,7 +128,7 @@ def test_decode_workbook_cells():
     rows = (HEADER
             + '<row r="2"><c r="A2" s="1"><v>43831</v></c><c r="B2" t="s"><v>0</v></c>'
               '<c r="C2"><v>42</v></c><c r="D2" t="s"><v>1</v></c></row>'
-            + '<row r="3"><c r="B3" t="str"><v>formula text</v></c><c r="C3"><v>7.5</v></c></row>'
+            + '<row r="3"><c r="B3" t="str"><v>formula text</v></c><c r="C3" t="str"><v> </v></c></row>'
             + '<row r="4"><c r="A4" t="inlineStr"><is><t>2020-01-02</t></is></c>'
               '<c r="D4" t="b"><v>1</v></c></row>')
     data = _xlsx([rows, '<row r="1"><c r="A1"><v>1</v></c></row>'], SHARED, STYLES)
@@ -234,3 +234,26 @@ def test_workbook_batches_are_bounded():
     batches = list(decode_workbook_batches(_xlsx([body]), ["CODE"], ["bigint"], batch_rows=4))
     assert [len(b["CODE"]) for b in batches] == [4, 4, 2]
     assert sum((b["CODE"] for b in batches), []) == list(range(2, 12))
+
+
+def test_csv_columns_are_found_by_name(spark, scratch):
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType())])
+    for name, text in (("one", "b,x,a\n1,,left\n"), ("same", "b,x,a\n2,y,right\n"), ("other", "a,b,x\nup,3,\n"), ("less", "a\n1\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as fh:
+            fh.write(text)
+    path = lambda names: os.path.join(scratch, f"{{{names}}}.csv")
+    assert sorted(map(tuple, csv_scan(spark, path("one,same"), schema).collect())) == [("left", 1), ("right", 2)]
+    with pytest.raises(Exception, match="(?i)header"):
+        csv_scan(spark, path("one,other"), schema).collect()
+    with pytest.raises(ValueError, match="b"):
+        csv_scan(spark, path("less,less"), schema)
+
+
+def test_workbook_numbers_and_times_are_exact():
+    cells = ('<row r="1"><c r="A1" t="inlineStr"><is><t>CODE</t></is></c><c r="B1" t="inlineStr"><is><t>AT</t></is></c></row>'
+             '<row r="2"><c r="A2"><v>10939881000119105</v></c><c r="B2" s="1"><v>43832.430902777778</v></c></row>')
+    data = _xlsx([cells], SHARED, STYLES)
+    assert decode_workbook(data, ["CODE", "AT"], ["bigint", "string"]) == {
+        "CODE": [10939881000119105], "AT": ["2020-01-02 10:20:30"]}
+    with pytest.raises(ValueError, match="number"):
+        decode_workbook(data, ["AT"], ["bigint"])
