@@ -24,8 +24,8 @@ def lenient_date(col: Column | str) -> Column:
     failing the job.
     """
     c = F.col(col) if isinstance(col, str) else col
-    partial = F.regexp_extract(c, r"(?s)^\s*(\d{4}(?:-\d{1,2})?)[T ].*$", 1)  # y or y-m, and more after it
-    return F.coalesce(c.try_cast("date"), partial.try_cast("date"))
+    # The cast takes more text after a full date only, so it is cut off after y or y-m.
+    return F.regexp_replace(c, r"(?s)^(\s*\d{4}(?:-\d{1,2})?)[T ].*$", "$1").try_cast("date")
 
 
 def utc_date(col: Column | str) -> Column:
