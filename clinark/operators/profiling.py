@@ -124,6 +124,24 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
         "row_count", (F.col("row_count") - F.col("__distinct")).alias("duplicate_rows"))
 
 
+def wide_duplicate_row_count(df: DataFrame) -> DataFrame:
+    """Columns, rows, distinct rows and repeats of a wide, mostly distinct table, exactly.
+
+    Equal rows have equal hashes, so a row whose hash occurs once is distinct.
+    Only hashes are shuffled for those; whole rows are compared where a hash
+    repeats.  The table is read twice, so pass a stored one.
+    """
+    hashed = df.select("*", F.xxhash64(*[_q(c) for c in df.columns]).alias("__hash"))
+    groups = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n"))
+    repeated = hashed.join(groups.where("__n > 1"), "__hash", "left_semi").drop("__hash").distinct()
+    counts = groups.agg(F.sum("__n").alias("rows"), F.count_if(F.col("__n") == 1).alias("kinds")).union(
+        repeated.agg(F.lit(0).cast("bigint"), F.count(F.lit(1))))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return counts.agg(total("rows").alias("row_count"), total("kinds").alias("distinct_rows")).select(
+        F.lit(len(df.columns)).alias("column_count"), "row_count", "distinct_rows",
+        (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
+
+
 def duplicate_key_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeats of the key beyond the first, and key values occurring more than once."""
     groups = df.groupBy(*[_q(k) for k in keys]).agg(F.count(F.lit(1)).alias("__n"))

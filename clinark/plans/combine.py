@@ -28,7 +28,7 @@ Physical plan choices, which give exactly the same rows:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -119,6 +119,23 @@ def combine_cleaned(cleaned: Mapping[str, DataFrame]) -> DataFrame:
                           cleaned["patients"], cleaned["symptoms"], cleaned["encounters"])
 
 
+def join_steps(cleaned: Mapping[str, DataFrame],
+               keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> dict[str, DataFrame]:
+    """The result of each of the five joins, in order.
+
+    ``keep`` gets the name and result of a step and returns what the next one
+    builds on, for instance the result stored and read back.
+    """
+    m, c, g, p, s, e = (cleaned[n] for n in ("medications", "conditions", "patient_gender",
+                                             "patients", "symptoms", "encounters"))
+    steps = {"medications_conditions": keep("medications_conditions", join_medications_conditions(m, c))}
+    steps["gender"] = keep("gender", join_gender(steps["medications_conditions"], g, _ids(m, c)))
+    steps["patients"] = keep("patients", join_patients(steps["gender"], p, _ids(m, c, g)))
+    steps["symptoms"] = keep("symptoms", join_symptoms(steps["patients"], s, p))
+    steps["encounters"] = keep("encounters", join_encounters(e, steps["symptoms"], m))
+    return steps
+
+
 def _key_counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

@@ -7,6 +7,7 @@ DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from ..functions.formatting import format_percent, format_share
 from ..functions.scores import SYMPTOM_NAMES, all_at_least, symptom_score
 from ..functions.text import concat_label
 from ..operators.columns import filter_not_null
-from ..operators.profiling import percent_of_total
+from ..operators.profiling import distinct_values, null_counts, percent_of_total
 
 from .combine import ENCOUNTER_KEYS
 
 THRESHOLD = 30
 
+#: Wide-table columns whose distinct values show duplicates and codes at a glance.
+DISTINCT_VALUE_COLUMNS = ["medication_description", "medication_code", "symptoms", "symptom_count", "ethnicity"]
+
 
 def distinct_patients(wide: DataFrame) -> DataFrame:
     """Distinct patient_id values over all rows, NULL counted as one value."""
@@ -174,3 +178,34 @@ def symptom_threshold_rate(wide: DataFrame, threshold: int = THRESHOLD,
     if unit == "patients":
         return symptom_threshold_rate_patients(wide, threshold)
     raise ValueError("unit must be 'rows' or 'patients'")
+
+
+def all_reports(wide: DataFrame) -> dict[str, DataFrame]:
+    """Every report on the wide table by name; each sees all of its rows."""
+    return {
+        "distinct_patients": distinct_patients(wide),
+        "wide_null_counts": null_counts(wide).select("column_name", "null_count"),
+        "distinct_values": distinct_values(wide, DISTINCT_VALUE_COLUMNS),
+        "medications_over_time": medications_over_time(wide),
+        "race_gender_share_rows": race_gender_share_rows(wide),
+        "race_gender_share_patients": race_gender_share_patients(wide),
+        "symptom_threshold_rate_rows": symptom_threshold_rate_rows(wide),
+        "symptom_threshold_rate_patients": symptom_threshold_rate_patients(wide),
+    }
+
+
+STACKED = ("start_date date, race string, gender string, column_name string, value string, amount bigint, "
+           "total bigint, percent double")
+AMOUNTS = ("distinct_patients", "null_count", "distinct_medications", "row_count", "patient_count", "passing")
+
+
+def stacked_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all reports in one table: the report's name, its count as ``amount``, and its other columns where it has them."""
+    def row(name: str, report: DataFrame) -> DataFrame:
+        amount = next((c for c in AMOUNTS if c in report.columns), None)
+        columns = [field.split() for field in STACKED.split(", ")]
+        given = {c: F.col(c) for c, _ in columns if c in report.columns} | ({"amount": F.col(amount)} if amount else {})
+        return report.select(F.lit(name).alias("report"),
+                             *[given.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in columns])
+
+    return reduce(DataFrame.unionByName, [row(name, report) for name, report in reports.items()])

@@ -18,13 +18,14 @@ from .operators.quantiles import approx_quantile, exact_lower_quantile
 from .operators.sampling import train_test_split as _split
 from .operators.setops import union_by_name as _union
 from .plans import cleaning, combine, exploration, jobs, reports
-from .schemas import CLEAN_SCHEMAS, RAW_TABLES
+from .plans.patient_summary import patient_summary as _patient_summary
+from .schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 from .session import ensure_checkpoint_dir, shared_work_dir
 from .sources.csv import csv_scan
 from .sources.csv import csv_sink as _csv_sink
 from .sources.parquet import parquet_scan as _parquet_read
 from .sources.parquet import parquet_sink as _parquet_sink
-from .tables import load_all_raw, load_raw
+from .tables import load_all_raw, load_raw, raw_path
 
 
 def _cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,6 +133,56 @@ def wide_table(spark: SparkSession, folder: str) -> DataFrame:
     return _wide(spark, folder)
 
 
+def wide_table_required_ids(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The stored wide table of all rows that have their ids, ongoing prescriptions and partial records included."""
+    out_dir = _out(spark, out, "wide_table_required_ids")
+    jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False, required=cleaning.REQUIRED_IDS)
+    return jobs.combine_stored(spark, out_dir, csv_export=False)
+
+
+def clinic_wide_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table with the prescriptions that the clinics sent (``clinic_medications``) in place of the usual ones."""
+    clinics = _parquet_read(spark, raw_path(folder, "clinic_medications"), RAW_SCHEMAS["medications"])
+    return combine.combine_cleaned(cleaning.clean_all(load_all_raw(spark, folder) | {"medications": clinics}))
+
+
+def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, prescriptions, diagnoses and costs of every patient, ongoing prescriptions included."""
+    names = ("patients", "encounters", "medications", "conditions")
+    raw = {name: load_raw(spark, folder, name) for name in names}
+    cleaned = {name: cleaning.CLEANERS[name](raw[name], required=cleaning.REQUIRED_IDS[name]) for name in names[1:]}
+    # Only the patients' ids count, so no income median is needed.
+    patients = cleaning.clean_patients(raw["patients"], compute_median=False, required=cleaning.REQUIRED_IDS["patients"])
+    return _patient_summary(patients, **cleaned)
+
+
+def run_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the wide table once, write every report on it, and return them stacked."""
+    out_dir = _out(spark, out, "run_reports")
+    jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False)
+    jobs.combine_stored(spark, out_dir, csv_export=False)
+    return jobs.run_reports(spark, out_dir)
+
+
+def quarantine_rejected_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the raw rows that cleaning drops and count them by missing column."""
+    return jobs.quarantine_rejected(spark, load_all_raw(spark, folder), _out(spark, out, "quarantine"))
+
+
+def join_duplicate_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Whole-row repeats after each join of the wide table; each join's result is stored for the next."""
+    out_dir = _out(spark, out, "join_duplicate_rows")
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        path = f"{out_dir}/steps/{name}"
+        _parquet_sink(df, path)
+        return _parquet_read(spark, path, df.schema)
+
+    cleaned = jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False)
+    return _union(*[profiling.wide_duplicate_row_count(df).select(F.lit(name).alias("table_name"), "*")
+                    for name, df in combine.join_steps(cleaned, keep).items()])
+
+
 def join_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of each wide-table join step (income values play no part)."""
     return combine.join_outcome_counts(_all_cleaned(spark, folder, income_values=False))
@@ -262,10 +313,6 @@ def approx_median_income(spark: SparkSession, folder: str) -> DataFrame:
 # None of these looks at income values, only at whether a value is NULL, so
 # they skip the income median's jobs (see ``_all_cleaned``).
 
-DISTINCT_VALUE_COLUMNS = ["medication_description", "medication_code", "symptoms",
-                          "symptom_count", "ethnicity"]
-
-
 def wide_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_counts(_wide(spark, folder, income_values=False)).select("column_name", "null_count")
 
@@ -275,7 +322,7 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.distinct_values(_wide(spark, folder, income_values=False), DISTINCT_VALUE_COLUMNS)
+    return profiling.distinct_values(_wide(spark, folder, income_values=False), reports.DISTINCT_VALUE_COLUMNS)
 
 
 def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
