@@ -38,8 +38,13 @@ def _row_key() -> Column:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language; ``lang`` gets the recognised one where it was NULL."""
+    """Drop documents without a recognisable language; ``lang`` gets the recognised one where it was NULL.
+
+    Where no document says its language there is nothing to learn from, and all stay.
+    """
     model = language.train_language_model(docs)
+    if model is None:
+        return docs
     held = _held(docs)
     judged = language.identify_language(held, model, held.columns, "doc_text")
     return _given(judged.where(F.col("lang_pred") != language.UNKNOWN), docs, lang=F.coalesce("doc_lang", "lang_pred"))

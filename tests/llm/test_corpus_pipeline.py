@@ -30,3 +30,8 @@ def test_odd_rows(spark, tmp_path):
             out.write.parquet(f"{tmp_path}/{name}-{empty}")
             at = spark.read.parquet(f"{tmp_path}/{name}-{empty}")
         assert empty or {r.text for r in at.collect()} <= {"one two three", "quite another text", "Other words with [IP] in them"}
+
+
+def test_all_documents_stay_where_no_language_is_known(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "some words here", None), (2, None, None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).count() == 2
