@@ -127,3 +127,13 @@ def test_wide_duplicates_equal_the_plain_count(spark, scratch):
     zeros = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (math.nan, None), (math.nan, None), (None, "A"), (None, "a")], "x double, y string")
     assert tuple(wide_duplicate_row_count(zeros).first()) == (2, 6, 4, 2)
     assert tuple(wide_duplicate_row_count(zeros.limit(0)).first()) == (2, 0, 0, 0)
+
+
+def test_command_line_writes_reports_of_the_stored_table(spark, scratch, capsys):
+    from clinark.__main__ import main
+
+    assert main(["all", "--raw", data_dir("odd"), "--out", scratch, "--no-csv"]) == 0
+    assert main(["reports", "--out", scratch]) == 0
+    assert "distinct_patients\t1\n" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["clean", "--out", scratch])
