@@ -216,6 +216,14 @@ def test_jdbc_publish_and_counts(spark):
     assert counts == {"cleaned_patients_table": 2, "cleaned_symptoms_table": 1}
 
 
+def test_jdbc_read_in_partitions(spark):
+    url = _derby()
+    jdbc_sink(spark.range(100).selectExpr("nullif(id, 7) as n"), url, "t5", "overwrite", DERBY)
+    back = jdbc_read(spark, url, "t5", DERBY, partitions=("n", 10, 60, 4))
+    assert back.rdd.getNumPartitions() == 4
+    assert Counter(r[0] for r in back.collect()) == Counter([None, *(k for k in range(100) if k != 7)])
+
+
 def test_excel_sheet_by_name_and_position():
     first = HEADER + '<row r="2"><c r="C2"><v>1</v></c></row>'
     second = HEADER + '<row r="2"><c r="C2"><v>2</v></c></row><row r="3"><c r="C3"><v>3</v></c></row>'
