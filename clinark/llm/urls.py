@@ -4,8 +4,8 @@ Paths are turned into templates per host: segments with digits, and places
 where a host has very many different segments, become wildcards.  URLs that the
 rules decide are the labelled examples.  Going down each host's tree, a branch
 whose labels look like its parent's is merged with it; others get their own
-share of blocked examples, smoothed by the parent's.  Templates with a high
-share are rejected.
+share of blocked examples, smoothed by the parent's.  A branch without labelled
+examples has the share of all examples.  Templates with a high share are rejected.
 """
 
 from __future__ import annotations
@@ -44,18 +44,18 @@ def matched_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colum
     return rule, verdict
 
 
-def _share(blocked: Column, labelled: Column, parent: Column) -> Column:
-    """The share of blocked examples below a branch: its parent's unless it clearly differs."""
+def _share(blocked: Column, labelled: Column, parent: Column, every: float) -> Column:
+    """The share of blocked examples below a branch: its parent's unless it clearly differs, and that of ``every`` example if it has none."""
     spread = F.sqrt(labelled * parent * (1 - parent)) + 1e-9
     own = (blocked + PRIOR * parent) / (labelled + PRIOR)
-    return F.when(F.abs(blocked - labelled * parent) > DIFFERENT * spread, own).otherwise(parent)
+    return F.when(labelled == 0, every).when(F.abs(blocked - labelled * parent) > DIFFERENT * spread, own).otherwise(parent)
 
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """The verdict on each host and path form.
 
-    ``urls`` has host, form (segments of the path with digits as wildcards)
-    and blocked (1 or 0 for labelled examples, else NULL).
+    ``urls`` has a row for each different URL: host, form (segments of the path
+    with digits as wildcards) and blocked (1 or 0 for labelled examples, else NULL).
     """
     forms = urls.groupBy("host", "form").agg(F.count("*").alias("n"), F.count("blocked").alias("labelled"),
                                              F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
@@ -77,7 +77,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
         branch = F.slice("template", 1, level) if level else F.array().cast("array<string>")
         sizes = tree.groupBy("host", branch.alias("branch")).agg(*sums)
         judged = (judged.withColumn("branch", branch).join(sizes, ["host", "branch"])
-                  .select("host", "template", _share(F.col("blocked"), F.col("labelled"), F.col("share")).alias("share")))
+                  .select("host", "template", _share(F.col("blocked"), F.col("labelled"), F.col("share"), every).alias("share")))
     return forms.select("host", "form", "template").join(judged, ["host", "template"]).select(
         "host", "form", "template", "share", F.when(F.col("share") >= REJECTED, "block").otherwise("allow").alias("told"))
 
@@ -95,7 +95,8 @@ def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rul
     form = F.split(F.regexp_replace("path", r"[^/.]*[0-9][^/.]*", "*"), "/")
     rows = rows.withColumns({"rule": rule, "ruled": verdict, "form": form})
     blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
-    templates = path_templates(rows.select("host", "form", blocked.alias("blocked")))
+    # A URL that many pages have is one example, so that verdicts don't change with repeats.
+    templates = path_templates(rows.select("host", "path", "form", blocked.alias("blocked")).distinct())
     return rows.join(templates, ["host", "form"], "left").select(
         page_id, "host", "path", "rule", F.coalesce("ruled", "told", F.lit("allow")).alias("verdict"),
         F.concat_ws("/", "template").alias("template"))

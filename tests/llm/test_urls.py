@@ -27,5 +27,15 @@ def test_templates_decide_what_no_rule_does(spark):
     assert [r.verdict for r in rows if r.host in ("", "new.test")] == ["allow"] * 2
 
 
+def test_unlabelled_branches_are_not_judged_by_their_siblings(spark):
+    urls = [f"http://m.example.com/{part}/{k}" for part in ("de", "en", "fr") for k in range(12)]
+    urls += [f"http://example.net/en/{k}" for k in range(12)]
+    for times in (1, 10):
+        pages = spark.createDataFrame([(1, u) for u in urls * times], "page_id int, url string")
+        rows = judge_urls(pages).collect()
+        assert len(rows) == len(urls) * times
+        assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {"de"}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
