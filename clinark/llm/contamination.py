@@ -217,16 +217,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[st
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
-    out = documents
+    out, kept = documents, text.lower() in (c.lower() for c in keep)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
         phrases = Phrases([tuple(r) for r in part.distinct().collect()], window)
         if block == 0:
-            out = scan_text(out, text, keep if blocks == 1 else [*keep, text], FOUND, _scanner(phrases))
+            out = scan_text(out, text, keep if kept or blocks == 1 else [*keep, text], FOUND, _scanner(phrases))
             continue
         held = out.withColumnsRenamed({c: f"{c}__before" for c in ("spans", "items")})
         out = _merged(scan_text(held, text, held.columns, FOUND, _scanner(phrases)))
-    return out if text in keep or blocks == 1 else out.drop(text)
+    return out if kept or blocks == 1 else out.drop(text)
 
 
 def _merged(df: DataFrame) -> DataFrame:

@@ -38,13 +38,14 @@ def texts():
     return docs, items
 
 
+@pytest.mark.parametrize("keep", [["doc_id"], ["doc_id", "text"]])
 @pytest.mark.parametrize("block_chars", [10_000, 90])
-def test_equals_plain_search(spark, texts, block_chars):
+def test_equals_plain_search(spark, texts, block_chars, keep):
     docs, items = texts
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3)
-    found = find_contamination(table, spark.createDataFrame(items, "item_id long, text string"), ["doc_id"], window=6,
+    found = find_contamination(table, spark.createDataFrame(items, "item_id long, text string"), keep, window=6,
                                block_chars=block_chars)
-    assert found.columns == ["doc_id", "n_words", "n_hit", "spans", "items"]
+    assert found.columns == [*keep, "n_words", "n_hit", "spans", "items"]
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in found.collect()}
     assert got == {k: brute(t, items, 6) for k, t in enumerate(docs)}
 
