@@ -18,20 +18,29 @@ from pyspark.sql import DataFrame
 from clinark.llm.scan import scan_text
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style noscript template iframe textarea title svg math object canvas audio video".split())
+#: Elements whose content is no markup: only their own end tag ends them.
+RAW = frozenset("script style noscript iframe textarea title".split())
+#: Elements from within which no paragraph around them is ended.
+FENCES = frozenset("template svg math object canvas audio video button select".split())
 #: Elements that never hold article text.
-NOISE = frozenset("nav header footer aside form button select dialog menu head".split())
+NOISE = FENCES | frozenset("nav header footer aside form dialog menu head".split())
 BLOCKS = frozenset("""address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3
     h4 h5 h6 hgroup hr html legend li main ol p pre section summary table tbody tfoot thead tr ul""".split())
 HELD = frozenset(("article", "main"))
 #: Elements whose end tag is often left out, and the ones that end them.
-CLOSED_BY = {"p": BLOCKS - {"html", "body"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
+_ROWS = {"tr", "thead", "tbody", "tfoot"}
+CLOSED_BY = {"p": BLOCKS - {"html", "body"} | NOISE - FENCES, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+             "td": {"td", "th"} | _ROWS, "th": {"td", "th"} | _ROWS, "tr": _ROWS, "option": {"option"}}
+#: What a head may hold; anything else ends it.
+IN_HEAD = frozenset("base link meta script style noscript template title".split())
 #: Words of class names, ids and roles that mark menus, notices, adverts and reader comments.
 NOISE_WORDS = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr
     header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion
     related replies respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe subscription
     toolbar widget widgets""".split())
+#: Those of them that can lie in one another, by way of a list or table.
+NESTED = frozenset(("li", "dt", "dd", "td", "th", "tr"))
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _PLAIN_TAG = re.compile(r"<(/?)([A-Za-z][^\s/>]*)([^>]*+)>")
 _MARKS = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=\s|/|$)""", re.I)
@@ -67,19 +76,23 @@ class _Element:
 def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
     """Block elements, parents first, and text pieces: (element, number of its block, text)."""
     nodes, pieces = [_Element("html", -1)], []
-    open_: list[tuple[str, int]] = []  # tags and the block element that they lie in
+    # Tags, the block element that they lie in, whether they start noise, and the paragraphs open outside a fence.
+    open_: list[tuple[str, int, bool, int]] = []
     counts: dict[str, int] = {}
-    at, block, links, node, size = 0, 0, 0, 0, len(page)
+    at, block, links, noise, node, size = 0, 0, 0, 0, 0, len(page)
     tags = _TAG
 
     def close(tag: str) -> str | None:
         """End the innermost such element with all that is open in it."""
-        nonlocal node, links, block
+        nonlocal node, links, noise, block
         while open_:
-            last, outer = open_.pop()
+            last, outer, noisy, paragraphs = open_.pop()
             counts[last] -= 1
             links -= last == "a"
-            if last in BLOCKS:
+            noise -= noisy
+            if last in FENCES:
+                counts["p"] = paragraphs
+            if last in BLOCKS and not noise:
                 block += 1
             node = outer
             if last == tag:
@@ -87,18 +100,16 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
         return None
 
     def skip(tag: str, start: int) -> int:
-        """The place after the end of an element whose content doesn't count."""
-        depth, end = 1, re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])[^>]*>", re.I)
-        for m in end.finditer(page, start):
-            depth += -1 if m[1] else 0 if tag in RAW else 1
-            if not depth:
-                return m.end()
-        return size
+        """The place after the end of an element whose content is no markup."""
+        end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(page, start)
+        return end.end() if end else size
 
     while at < size:
         low = page.find("<", at)
         low = size if low < 0 else low
-        if low > at:
+        if low > at and noise and open_[-1][0] == "head" and page[at:low].strip():
+            close("head")
+        if low > at and not noise:
             pieces.append((node, block, page[at:low]))
             n = len(page[at:low].strip())
             nodes[node].chars += n
@@ -118,33 +129,48 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
             tags = _PLAIN_TAG  # a quote is never closed: don't look for its end again
             m = tags.match(page, low)
         if not m:
-            pieces.append((node, block, "<"))
+            if not noise:
+                pieces.append((node, block, "<"))
             at = low + 1
             continue
         at, tag = m.end(), m[2].lower()
         if m[1]:
             if counts.get(tag):
                 close(tag)
-            elif tag in BLOCKS:
+            elif tag in BLOCKS and not noise:
                 block += 1
             continue
+        if counts.get("head") and tag not in IN_HEAD and open_[-1][0] == "head":
+            close("head")
         for inner, ends in CLOSED_BY.items():
-            if tag in ends and counts.get(inner) and not (inner in ("li", "dt", "dd", "tr") and _nested(open_, inner)):
+            if tag in ends and counts.get(inner) and not (inner in NESTED and _nested(open_, inner)):
                 close(inner)
+        if tag in RAW:
+            block += tag in BLOCKS
+            at = skip(tag, at)
+            continue
         if tag in VOID:
+            if noise:
+                continue
             pieces.append((node, block, " ") if tag == "br" else (node, block, ""))
             nodes[node].tags += 1
             block += tag == "hr"
             continue
-        if tag in RAW or _is_noise(tag, m[3]):
+        noisy = not noise and _is_noise(tag, m[3])
+        if noisy:
             block += tag in BLOCKS or tag in NOISE
-            at = at if m[3].endswith("/") and tag in ("svg", "math") else skip(tag, at)
+        if m[3].endswith("/") and tag in ("svg", "math"):
             continue
-        nodes[node].tags += 1
-        open_.append((tag, node))
+        open_.append((tag, node, noisy, counts.get("p", 0)))
         counts[tag] = counts.get(tag, 0) + 1
+        links += tag == "a"
+        noise += noisy
+        if tag in FENCES:
+            counts["p"] = 0
+        if noise:
+            continue
+        nodes[node].tags += 1
         if tag == "a":
-            links += 1
             nodes[node].link_tags += 1
         if tag in BLOCKS:
             block += 1
@@ -153,12 +179,12 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
     return nodes, pieces
 
 
-def _nested(open_: list[tuple[str, int]], tag: str) -> bool:
+def _nested(open_: list[tuple[str, int, bool, int]], tag: str) -> bool:
     """Whether a list or table was opened since the last such element."""
-    for last, _ in reversed(open_):
+    for last, *_ in reversed(open_):
         if last == tag:
             return False
-        if last in ("ul", "ol", "dl", "table"):
+        if last in ("ul", "ol", "dl", "menu", "table"):
             return True
     return False
 

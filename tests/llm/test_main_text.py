@@ -15,6 +15,10 @@ PAGES = {
                      f"{LONG}\n\nab c d <e> 1 < 2"),
     "lists and tables": ("<main><ul><li>one<li>two<ul><li>inner</li></ul></li></ul><table><tr><td>a</td> <td>b</td></tr></table></main>",
                          "one\n\ntwo\n\ninner\n\na b"),
+    "noise without end tags": (f"<head><title>T</title><body><div><p class=ad>Buy<p>{LONG}<ul><li class=promo>Buy<li>{LONG}</ul>"
+                               f"<table><tr><td class=ad>Buy<td>{LONG}</table><div><nav>Menu</div><p>{LONG}</div>",
+                               f"{LONG}\n\n{LONG}\n\n{LONG}\n\n{LONG}"),
+    "paragraphs within noise": (f"<article><p>{LONG}<button><p>x</p>y</button> on<aside><p>x<p>y</aside><p>{LONG}</article>", f"{LONG}\n\non\n\n{LONG}"),
     "unclosed": (f"<article><p title='>'>{LONG}<!-- no end <p>x", LONG),
     "plain": ("just words", "just words"),
     "nothing": ("<html><body></body></html>", ""),
