@@ -2,8 +2,9 @@
 
 Every element gets a density: its characters per tag, lowered where much of
 them stands in links.  The element whose blocks have the greatest sum of
-densities holds the article.  The least density on the way from there up to the
-body is the threshold for other parts of the page that belong to it.
+densities holds the article; an article or main element around it tells where it
+begins and ends.  The least density on the way from there up to the body is the
+threshold for other parts of the page that belong to it.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ CLOSED_BY = {"p": BLOCKS - {"html", "body"} | NOISE - FENCES, "li": {"li"}, "dt"
              "td": {"td", "th"} | _ROWS, "th": {"td", "th"} | _ROWS, "tr": _ROWS, "option": {"option"}}
 #: What a head may hold; anything else ends it.
 IN_HEAD = frozenset("base link meta script style noscript template title".split())
+#: The share of the threshold that other parts need: density grows with length, so a short part of a story lies below the whole.
+PART = 0.5
 #: Words of class names, ids and roles that mark menus, notices, adverts and reader comments.
 NOISE_WORDS = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr
@@ -211,24 +214,22 @@ def main_text(page: str | None) -> str:
         return ""
     nodes, pieces = _parse(page)
     _measure(nodes)
-    held = [False] * len(nodes)
-    for k, n in enumerate(nodes):
-        held[k] = n.tag in HELD or n.parent >= 0 and held[n.parent]
-    inside = [k for k, n in enumerate(nodes) if held[k] and n.chars] or [k for k, n in enumerate(nodes) if n.chars]
-    if not inside:
+    filled = [k for k, n in enumerate(nodes) if n.chars]
+    if not filled:
         return ""
-    best = max(inside, key=lambda k: (nodes[k].total, nodes[k].density, -k))
-    while nodes[best].parent >= 0 and held[nodes[best].parent]:
-        best = nodes[best].parent
-    threshold, at, path = nodes[best].density, best, {best}
+    best = max(filled, key=lambda k: (nodes[k].total, nodes[k].density, -k))
+    threshold, at, path = nodes[best].density, best, [best]
     while (at := nodes[at].parent) >= 0:
-        path.add(at)
+        path.append(at)
         if nodes[at].density:
             threshold = min(threshold, nodes[at].density)
-    taken = [False] * len(nodes)
+    edge, above = next((k for k in path if nodes[k].tag in HELD), best), set(path)
+    # Of what lies beside the densest part within its article or main element, further articles have to be dense themselves.
+    whole, taken = [False] * len(nodes), [False] * len(nodes)
     for k, n in enumerate(nodes):
-        dense = not held[best] and k not in path and n.density >= threshold > 0 and 2 * n.link_chars < n.chars
-        taken[k] = k == best or n.parent >= 0 and taken[n.parent] or dense
+        dense = k not in above and n.density >= PART * threshold > 0 and 2 * n.link_chars < n.chars
+        whole[k] = k == best or dense or n.parent >= 0 and whole[n.parent]
+        taken[k] = whole[k] or k == edge or n.parent >= 0 and taken[n.parent] and n.tag not in HELD
     blocks: dict[int, list[str]] = {}
     for node, block, text in pieces:
         if taken[node]:

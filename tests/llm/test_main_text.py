@@ -15,6 +15,11 @@ PAGES = {
                      f"{LONG}\n\nab c d <e> 1 < 2"),
     "lists and tables": ("<main><ul><li>one<li>two<ul><li>inner</li></ul></li></ul><table><tr><td>a</td> <td>b</td></tr></table></main>",
                          "one\n\ntwo\n\ninner\n\na b"),
+    "story beside a teaser": (f"<body><article><p>Read on</p></article><div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div></body>",
+                              f"Title\n\n{LONG}\n\n{LONG}"),
+    "teaser in the same main": (f"<main><div><p>{LONG}</p><p>{LONG}</p></div><article><p>Read on</p></article></main>", f"{LONG}\n\n{LONG}"),
+    "story in two articles": (f"<body><article><p>{LONG}</p><p>{LONG}</p></article><article><p>{LONG}</p></article></body>",
+                              f"{LONG}\n\n{LONG}\n\n{LONG}"),
     "noise without end tags": (f"<head><title>T</title><body><div><p class=ad>Buy<p>{LONG}<ul><li class=promo>Buy<li>{LONG}</ul>"
                                f"<table><tr><td class=ad>Buy<td>{LONG}</table><div><nav>Menu</div><p>{LONG}</div>",
                                f"{LONG}\n\n{LONG}\n\n{LONG}\n\n{LONG}"),
