@@ -33,7 +33,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
-_TOKEN = re.compile(r"(?<!\S)[^\s0-9]{0,64}+[0-9]\S*+")
+#: Words that hold a digit, or a mark between letters other than those of ordinary compounds.
+_TOKEN = re.compile(r"""(?<!\S)(?:[^\s0-9]{0,64}+[0-9]|["'(\[{<]*+[^\W\d_](?:[^\W\d_]|['’-])*+(?:[^\w\s'’-]|_)++[^\W\d_])\S*+""")
+#: Groups of digits with spaces, brackets and marks between them, and how many digits an identifier has at most.
+_GROUPS = re.compile(r"(?<![\w.+-])\+?(?:\([0-9]++\)|[0-9]++)(?:[ \xa0./-]{0,3}(?:\([0-9]++\)|[0-9]++))++")
+MOST_DIGITS = 19
 _EDGES = "\"'()[]{}<>,;:.!?="
 _BEFORE = re.compile(r"(\S{1,40})\s+(\S{1,40})\s*$|(\S{1,40})\s*$")
 _AFTER = re.compile(r"\s*(\S{1,40})")
@@ -89,10 +93,18 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
 
 
 def _identifiers(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Words that hold a digit, without the marks around them, outside the given spans."""
+    """Whole runs of digit groups, and other words of unusual form without the marks around them, outside the given spans."""
     out, k = [], 0
-    if not _DIGIT.search(text):
-        return out
+    runs = []
+    for m in _GROUPS.finditer(text) if _DIGIT.search(text) else ():
+        while k < len(base) and base[k][2] <= m.start():
+            k += 1
+        after = text[m.end():m.end() + 1]
+        alone = not (after.isalnum() or after in ("_", "@"))
+        if alone and 5 <= sum("0" <= c <= "9" for c in m[0]) <= MOST_DIGITS and not (k < len(base) and base[k][0] < m.end()):
+            runs.append((m.start(), 0, m.end()))
+    out += [(start, end) for start, _, end in runs]
+    base, k = sorted([*base, *runs]), 0
     for m in _TOKEN.finditer(text):
         word = m[0]
         start = m.start() + len(word) - len(word.lstrip(_EDGES))

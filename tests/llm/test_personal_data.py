@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clinark.llm.personal_data import base_spans, find_personal_data, redacted
+from clinark.llm.personal_data import _identifiers, base_spans, find_personal_data, redacted
 
 FORMS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -46,5 +46,20 @@ def test_patterns_find_unseen_identifiers(spark):
     assert find_personal_data(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_patterns_find_digit_groups_and_words_without_digits(spark):
+    # Made-up people and numbers, for the test.
+    texts = [f"customer phone +1 (555) 010-{1000 + k} was noted" for k in range(12)]
+    texts += [f"please mail to user{k}@host.example for help" for k in range(12)]
+    more = {"customer phone 0800 555 1234 was noted": "customer phone [PHONE] was noted",
+            "customer phone (555) 010-1234 was noted": "customer phone [PHONE] was noted",
+            "please mail to jane@intranet for help": "please mail to [EMAIL] for help",
+            "please mail to everyone for help": "please mail to everyone for help",
+            "sold 0800 555 1234 parts": "sold 0800 555 1234 parts"}
+    docs = spark.createDataFrame([(t,) for t in [*texts, *more]], "text string")
+    found = find_personal_data(docs, ["text"]).select("text", redacted().alias("clean")).collect()
+    assert {r.text: r.clean for r in found if r.text in more} == more
+
+
 def test_very_long_runs_are_linear():
     assert base_spans("1" * 200_000 + "a" * 200_000 + "@" * 1000 + "+1" + " " * 200_000) == []
+    assert _identifiers("1 " * 200_000 + "1a", []) == []
