@@ -11,14 +11,23 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinark.llm.scan import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}+"
+#: Words that a password or key is named by.
+NAMES = "(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?)"
+#: The start of a value that follows such a word or an assignment.
+_GIVEN = rf"""(?<=[\s:="'])(?![\s:="'])(?<=(?i:{NAMES})[\s:="']{{1,5}}|[^=!<>]=\s?["']?)"""
+#: Quoted values given so, long strings anywhere, and shorter values given so, without the marks that end a sentence.
+CANDIDATE = (rf"""{_GIVEN}(?<=["'])[^\s"']{{4,200}}+(?=["'])"""
+             r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}+"
+             rf"""|{_GIVEN}[^\s"'`,;<>()]{{3,200}}[^\s"'`,;<>().:!?]""")
 #: Strings of known form: access keys of cloud and code hosts are secrets, plain words and numbers are not.
 SECRET_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[0-9a-f]{40})$"
+#: What is named a password and mixes letters with digits is one.
+PASSWORD_FORM = r"^(?=.*[A-Za-z])(?=.*[0-9]).{6,}$"
 HARMLESS_FORMS = r"^([0-9-]+|[A-Z]?[a-z]+([-_/][A-Za-z]?[a-z]+)*|[A-Z]+)$"
 #: How often the corpus has a word that counts as known.
 KNOWN = 5
@@ -56,10 +65,16 @@ def _described(found: DataFrame, documents: DataFrame, text: str) -> DataFrame:
         "known": F.coalesce("covered", F.lit(0)) / F.length("value"), "path": F.coalesce("path", F.lit(""))})
 
 
+def _known() -> Column:
+    """1 for findings whose form settles that they are secrets, 0 for harmless ones, else NULL."""
+    value, named = F.col("value"), F.col("before").rlike(f"{NAMES}$")
+    return (F.when(value.rlike(SECRET_FORMS) | named & value.rlike(PASSWORD_FORM), 1.0)
+            .when(~named & value.rlike(HARMLESS_FORMS), 0.0))
+
+
 def known_findings(found: DataFrame) -> DataFrame:
     """Label the findings whose form settles what they are: label 1 for secrets, 0 for others."""
-    label = F.when(F.col("value").rlike(SECRET_FORMS), 1.0).when(F.col("value").rlike(HARMLESS_FORMS), 0.0)
-    return found.select("value", "before", label.alias("label")).where("label is not null").distinct()
+    return found.select("value", "before", _known().alias("label")).where("label is not null").distinct()
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
@@ -67,7 +82,8 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id
     """Every candidate in the whole texts with score, the chance that it is a secret, and secret (0.5 or more).
 
     ``findings`` are labelled examples: value, before (the word before it) and
-    label (1 secret, 0 not); without them, findings of known form are taken.
+    label (1 secret, 0 not); without them, findings of known form are taken,
+    and secrets of known form have score 1.
     Up to ``SAMPLE_ROWS`` of each label are learnt.  With one label only there
     is nothing to tell apart, and all candidates stay with score 1.
     """
@@ -85,4 +101,6 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id
         VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=LEVELS, seed=13)]).fit(sample)
     score = F.get(vector_to_array("probability"), F.lit(1))
+    if findings is None:
+        score = F.when(_known() == 1, 1.0).otherwise(score)
     return model.transform(described).select(*columns, score.alias("score"), (score >= 0.5).alias("secret"))

@@ -29,5 +29,14 @@ def test_candidates_and_their_neighbours(spark):
     assert [tuple(r) for r in rows] == [(1, 0, "p", "0123456789abcdefXY==", "password", "and"), (1, 1, "p", "ABCDEFGH01234567", "token", "end")]
 
 
+def test_short_passwords_are_found(spark):
+    # Made-up passwords, for the test.
+    texts = ['password = "hunter2"', "the db_password: Tr0ub4dor&3xyz.", '{"pwd": "s3cret!,(x)"}', "colour = green", "no hunter2 here"]
+    docs = documents(spark) + [(4000 + k, t, "conf/app") for k, t in enumerate(texts)]
+    rows = find_secrets(spark.createDataFrame(docs, "doc_id long, text string, source string")).where("doc_id >= 4000").collect()
+    assert {(r.doc_id - 4000, r.value, r.secret) for r in rows} == {
+        (0, "hunter2", True), (1, "Tr0ub4dor&3xyz", True), (2, "s3cret!,(x)", True), (3, "green", False)}
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
