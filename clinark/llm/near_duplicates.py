@@ -121,15 +121,15 @@ def _star(ids: np.ndarray, labels: np.ndarray) -> pa.Table | None:
     return pa.table({"a": ids[moved], "b": other[moved]}) if moved.any() else None
 
 
-def _likely(group: pa.Table) -> pa.Table | None:
-    """Links within a node between documents whose tokens look similar enough."""
+def likely_links(group: pa.Table) -> pa.Table | None:
+    """Links between documents of a group whose tokens look similar enough."""
     ids, sizes = group["id"].to_numpy(), group["n_shingles"].to_numpy()
-    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), np.uint8).reshape(len(ids), COORDINATES)
+    tokens = np.frombuffer(b"".join(group["tokens"].to_pylist()), np.uint8).reshape(len(ids), -1)
     n = len(ids)
     near = np.empty((n, n), bool)
     for a in range(0, n, 64):
         equal = (tokens[a:a + 64, None, :] == tokens[None, :, :]).sum(2)
-        near[a:a + 64] = (equal >= LIKELY * COORDINATES) & (
+        near[a:a + 64] = (equal >= LIKELY * tokens.shape[1]) & (
             100 * np.minimum(sizes[a:a + 64, None], sizes) >= PERCENT * np.maximum(sizes[a:a + 64, None], sizes))
     labels = np.arange(n)
     while True:
@@ -185,6 +185,19 @@ def _small_nodes(members: DataFrame) -> DataFrame:
     return tiled(done.unionByName(members), "node", F.ceil(F.col("n") / NODE_ROWS), "id")
 
 
+def confirmed_groups(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Groups of similar documents within clusters of ones that may be similar; both have columns id and component.
+
+    ``sizes`` has the n_shingles of each id.  Full sets are compared, in tiles of bounded size.
+    """
+    size = clusters.join(sizes, "id").groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
+    chosen = clusters.join(size, "component")
+    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    sets = scan_text(texts, "text", ["id", "component", "parts"], "shingles binary", _full_set)
+    return components(by_group(tiled(sets, "component", F.col("parts"), "id"), "tile", "a long, b long", _confirmed))
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles overlap by 75 % or more, directly or through others.
 
@@ -200,21 +213,15 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
                                 "text", ["id"], "n_shingles long, h1 long, h2 long, tokens binary, nodes array<long>",
                                 _sketch), "near-duplicates")
     same = ["h1", "h2", "n_shingles"]
-    classes = (sketches.where("n_shingles > 0").groupBy(*same)
-               .agg(F.min("id").alias("head")).where("head is not null"))
+    # Stored, so that the joins below can split a text with very many copies.
+    classes = stored(sketches.where("n_shingles > 0").groupBy(*same)
+                     .agg(F.min("id").alias("head")).where("head is not null"), "near-duplicates")
     heads = stored(sketches.join(classes.select(F.col("head").alias("id"), *same), ["id", *same], "left_semi"), "near-duplicates")
     places = heads.select("id", F.explode("nodes").alias("node"))
     shared = places.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(places.join(shared, "node").join(heads.select("id", "n_shingles", "tokens"), "id"), "near-duplicates")
-    clusters = components(by_group(_small_nodes(members), "tile", "a long, b long", _likely))
-
-    size = clusters.join(heads.select("id", "n_shingles"), "id").groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
-    chosen = clusters.join(size, "component")
-    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(chosen, "id")
-    sets = scan_text(texts, "text", ["id", "component", "parts"], "shingles binary", _full_set)
-    links = by_group(tiled(sets, "component", F.col("parts"), "id"), "tile", "a long, b long", _confirmed)
-    groups = components(links).withColumnRenamed("id", "head")
+    clusters = components(by_group(_small_nodes(members), "tile", "a long, b long", likely_links))
+    groups = confirmed_groups(documents, clusters, heads.select("id", "n_shingles"), doc_id, text).withColumnRenamed("id", "head")
 
     joined = sketches.select("id", *same).join(classes, same, "left").join(groups, "head", "left")
     component = F.coalesce("component", "head", "id")

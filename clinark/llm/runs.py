@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinark.llm import contamination, language, main_text as pages, mixing, near_duplicates as near, personal_data as pii, quality
-from clinark.llm import secrets, similar_vectors as vectors, urls
+from clinark.llm import contamination, fingerprints, infilling, language, main_text as pages, mixing, near_duplicates as near
+from clinark.llm import personal_data as pii, quality, resampling, secrets, similar_vectors as vectors, urls
 from clinark.llm.scan import in_fold
 
 
@@ -77,3 +77,20 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Strings in all documents that may be secrets, and whether they are taken for ones."""
     return secrets.find_secrets(_table(spark, folder, "documents"))
+
+
+def target_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of every document, compared with those of an edited version and of the next document."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged to train infilling; digests stand for the texts."""
+    found = infilling.fill_in_middle(_table(spark, folder, "documents"), ["doc_id"])
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored(), 256).alias("restored_sha256"))
