@@ -66,8 +66,7 @@ WHERE COLUMNS(*) IS NOT NULL
   AND NOT {_is_nan('healthcare_coverage')} AND NOT {_is_nan('annual_income')}
 """
 
-CLEAN_MEDICATIONS_SQL = f"""
-SELECT * FROM (
+_MEDICATION_ROWS = f"""(
   SELECT {_lenient_date('START')} AS start_date, {_lenient_date('STOP')} AS stop_date,
     lower(PATIENT) AS patient_id, PAYER AS payer, lower(ENCOUNTER) AS encounter_id,
     CODE AS medication_code, DESCRIPTION AS medication_description,
@@ -76,11 +75,20 @@ SELECT * FROM (
     {_clamp('DISPENSES')} AS dispense_count, {_clamp('TOTALCOST', '0.0::DOUBLE')} AS total_cost,
     coalesce(REASONCODE, -1) AS reason_code,
     coalesce(REASONDESCRIPTION, 'No Reason Specified') AS reason_description
-  FROM medications)
+  FROM medications)"""
+
+CLEAN_MEDICATIONS_SQL = f"""
+SELECT * FROM {_MEDICATION_ROWS}
 WHERE COLUMNS(*) IS NOT NULL
   AND NOT {_is_nan('base_cost')} AND NOT {_is_nan('payer_coverage')} AND NOT {_is_nan('total_cost')}
 """
 
+#: Ongoing prescriptions and incomplete ones stay.
+PLACED_MEDICATIONS_SQL = f"""
+SELECT * FROM {_MEDICATION_ROWS}
+WHERE patient_id IS NOT NULL AND start_date IS NOT NULL
+"""
+
 CLEAN_SYMPTOMS_SQL = f"""
 SELECT * FROM (
   SELECT PATIENT AS patient_id, RACE AS race, ETHNICITY AS ethnicity, AGE_BEGIN AS age_begin,

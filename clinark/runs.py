@@ -17,7 +17,7 @@ from .operators.ordering import row_index as _row_index
 from .operators.quantiles import approx_quantile, exact_lower_quantile
 from .operators.sampling import train_test_split as _split
 from .operators.setops import union_by_name as _union
-from .plans import cleaning, combine, exploration, jobs, reports
+from .plans import cleaning, combine, exploration, histories, jobs, reports
 from .plans.patient_summary import patient_summary as _patient_summary
 from .schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 from .session import ensure_checkpoint_dir, shared_work_dir
@@ -212,6 +212,33 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     return _union(_cleaned(spark, folder, "medications"), _cleaned(spark, folder, "conditions"))
 
 
+# Patient histories -------------------------------------------------------
+
+def _placed_medications(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned prescriptions with a patient and a start date, ongoing ones included."""
+    return cleaning.clean_medications(load_raw(spark, folder, "medications"), required=histories.PLACED)
+
+
+def prescriptions_during_stay(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.prescriptions_during_stay(_placed_medications(spark, folder), _cleaned(spark, folder, "encounters"))
+
+
+def latest_visit_at_prescription(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.latest_visit_at_prescription(_placed_medications(spark, folder), _cleaned(spark, folder, "encounters"))
+
+
+def treatment_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.treatment_periods(_placed_medications(spark, folder))
+
+
+def readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.readmissions(_cleaned(spark, folder, "encounters"))
+
+
+def condition_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return histories.condition_pairs(load_raw(spark, folder, "conditions"))
+
+
 # Ordering and sampling --------------------------------------------------
 
 def row_index(spark: SparkSession, folder: str) -> DataFrame:

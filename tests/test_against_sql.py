@@ -4,6 +4,7 @@ import pytest
 
 from clinark import runs
 from clinark.plans import duckdb_sql as sql
+from clinark.plans import history_sql
 
 from .helpers import assert_same_rows, data_dir, duckdb_over
 
@@ -46,6 +47,11 @@ CASES = {
     "symptom_threshold_rate_patients": (runs.symptom_threshold_rate_patients,
                                         sql.SYMPTOM_THRESHOLD_RATE_PATIENTS_SQL),
     "symptom_scores": (runs.symptom_scores, sql.SYMPTOM_SCORES_SQL),
+    "prescriptions_during_stay": (runs.prescriptions_during_stay, history_sql.PRESCRIPTIONS_DURING_STAY_SQL),
+    "latest_visit_at_prescription": (runs.latest_visit_at_prescription, history_sql.LATEST_VISIT_AT_PRESCRIPTION_SQL),
+    "treatment_periods": (runs.treatment_periods, history_sql.TREATMENT_PERIODS_SQL),
+    "readmissions": (runs.readmissions, history_sql.READMISSIONS_SQL),
+    "condition_pairs": (runs.condition_pairs, history_sql.CONDITION_PAIRS_SQL),
 }
 
 
