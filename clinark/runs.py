@@ -17,7 +17,7 @@ from .operators.ordering import row_index as _row_index
 from .operators.quantiles import approx_quantile, exact_lower_quantile
 from .operators.sampling import train_test_split as _split
 from .operators.setops import union_by_name as _union
-from .plans import cleaning, combine, exploration, histories, jobs, reports
+from .plans import cleaning, combine, daily_sketches, exploration, histories, jobs, reports
 from .plans.patient_summary import patient_summary as _patient_summary
 from .schemas import CLEAN_SCHEMAS, RAW_SCHEMAS, RAW_TABLES
 from .session import ensure_checkpoint_dir, shared_work_dir
@@ -239,6 +239,14 @@ def condition_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return histories.condition_pairs(load_raw(spark, folder, "conditions"))
 
 
+def distinct_counts_by_period(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct patients and medications of every calendar month and year, from stored daily summaries."""
+    path = _out(spark, out, "daily_summaries")
+    daily_sketches.store_daily_summaries(_cleaned(spark, folder, "medications"), path)
+    summaries = daily_sketches.daily_summaries(spark, path)
+    return daily_sketches.distinct_counts(summaries, daily_sketches.calendar_ranges(summaries))
+
+
 # Ordering and sampling --------------------------------------------------
 
 def row_index(spark: SparkSession, folder: str) -> DataFrame:
