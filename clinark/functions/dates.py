@@ -25,7 +25,8 @@ def lenient_date(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     # The cast takes more text after a full date only, so it is cut off after y or y-m.
-    return F.regexp_replace(c, r"(?s)^(\s*\d{4}(?:-\d{1,2})?)[T ].*$", "$1").try_cast("date")
+    short = F.regexp_replace(c, r"(?s)^(\s*\d{4}(?:-\d{1,2})?)[T ].*$", "$1")
+    return F.coalesce(c.try_cast("date"), short.try_cast("date"))
 
 
 def utc_date(col: Column | str) -> Column:

@@ -50,12 +50,15 @@ def _project(raw: DataFrame, table: str, steps: Steps) -> DataFrame:
     return raw.select([c.alias(name) for name, c in _cleaned_columns(raw, table, steps).items()])
 
 
-def _complete(df: DataFrame, table: str, required: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows where a required column (all if None) is NULL or NaN."""
-    fields = CLEAN_SCHEMAS[table].fields
-    if required is not None:
-        fields = [f for f in fields if f.name in required]
-    return df.where(present_expr(fields))
+def _clean(raw: DataFrame, table: str, steps: Steps, required: Sequence[str] | None = None) -> DataFrame:
+    """The cleaned columns of the rows where no required one (all if None) is NULL or NaN."""
+    fields = [f for f in CLEAN_SCHEMAS[table].fields if required is None or f.name in required]
+    # A missing date stays missing; asking for the raw one lets the reader skip such rows.
+    dated = {f.name for f in fields if steps.get(f.name) is lenient_date}
+    for c in raw.columns:
+        if RENAMES[table].get(c, c) in dated:
+            raw = raw.where(F.col("`" + c + "`").isNotNull())
+    return _project(raw, table, steps).where(present_expr(fields))
 
 
 def _types(table: str) -> dict:
@@ -123,7 +126,7 @@ def clean_patients(raw: DataFrame, median: object | None = None,
     """
     if median is None and compute_median:
         median = income_median(raw)
-    return _complete(_project(raw, "patients", _patient_steps(median)), "patients", required)
+    return _clean(raw, "patients", _patient_steps(median), required)
 
 
 def clean_medications(raw: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
@@ -133,7 +136,7 @@ def clean_medications(raw: DataFrame, required: Sequence[str] | None = None) ->
     (no stop date) and unparseable start dates do not survive, unless
     ``required`` names the columns that must not be missing.
     """
-    return _complete(_project(raw, "medications", _medication_steps()), "medications", required)
+    return _clean(raw, "medications", _medication_steps(), required)
 
 
 def clean_symptoms(raw: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
@@ -143,7 +146,7 @@ def clean_symptoms(raw: DataFrame, required: Sequence[str] | None = None) -> Dat
     age never removes a row.  Ids keep their case and the packed symptom
     text is unchanged.
     """
-    return _complete(_project(raw, "symptoms", _symptom_steps()), "symptoms", required)
+    return _clean(raw, "symptoms", _symptom_steps(), required)
 
 
 def clean_conditions(raw: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
@@ -153,7 +156,7 @@ def clean_conditions(raw: DataFrame, required: Sequence[str] | None = None) -> D
     after each U+0020, and then each white-space run becomes one space.
     Rows with any NULL left are dropped.
     """
-    return _complete(_project(raw, "conditions", _condition_steps()), "conditions", required)
+    return _clean(raw, "conditions", _condition_steps(), required)
 
 
 #: What an encounter can't do without.
@@ -166,12 +169,12 @@ def clean_encounters(raw: DataFrame, required: Sequence[str] | None = ENCOUNTER_
     Only rows without an encounter or patient id are dropped; open visits
     (no stop) and NULL or NaN costs stay.
     """
-    return _complete(_project(raw, "encounters", _encounter_steps()), "encounters", required)
+    return _clean(raw, "encounters", _encounter_steps(), required)
 
 
 def clean_patient_gender(raw: DataFrame, required: Sequence[str] | None = ()) -> DataFrame:
     """Rename only: ids keep their case, NULL genders and repeated rows stay."""
-    return _complete(_project(raw, "patient_gender", {}), "patient_gender", required)
+    return _clean(raw, "patient_gender", {}, required)
 
 
 CLEANERS: dict[str, Callable[[DataFrame], DataFrame]] = {

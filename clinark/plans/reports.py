@@ -18,7 +18,7 @@ from ..functions.text import concat_label
 from ..operators.columns import filter_not_null
 from ..operators.profiling import distinct_values, null_counts, percent_of_total
 
-from .combine import ENCOUNTER_KEYS
+from .combine import ENCOUNTER_KEYS, MEDICATION_CONDITION_KEYS, PATIENT_KEYS, SYMPTOM_KEYS
 
 THRESHOLD = 30
 
@@ -46,6 +46,28 @@ def distinct_patients_of_tables(cleaned: Mapping[str, DataFrame]) -> DataFrame:
     return distinct_patients(ids)
 
 
+def distinct_values_of_tables(cleaned: Mapping[str, DataFrame]) -> DataFrame:
+    """Same rows as ``distinct_values`` of the wide table's ``DISTINCT_VALUE_COLUMNS``, without its joins.
+
+    Every cleaned row reaches the wide table, so the cleaned tables hold all
+    values.  Joins of key columns only decide whether NULL occurs as well: it
+    does where a row of one table meets none of another.
+    """
+    m, c, g, p, s, e = (cleaned[n] for n in ("medications", "conditions", "patient_gender", "patients", "symptoms", "encounters"))
+    medication, symptom, ethnicity = DISTINCT_VALUE_COLUMNS[:2], DISTINCT_VALUE_COLUMNS[2:4], DISTINCT_VALUE_COLUMNS[4:]
+    ids = lambda *tables: reduce(DataFrame.union, [t.select(*PATIENT_KEYS) for t in tables])
+    unmet = [
+        (c, m, MEDICATION_CONDITION_KEYS, medication), (g, ids(m, c), PATIENT_KEYS, medication),
+        (p, ids(m, c, g), PATIENT_KEYS, medication), (s, p, SYMPTOM_KEYS, medication), (p, s, SYMPTOM_KEYS, symptom),
+        (ids(m, c, g), p, PATIENT_KEYS, symptom + ethnicity), (e, m, ENCOUNTER_KEYS, DISTINCT_VALUE_COLUMNS)]
+    values = [distinct_values(df, columns) for df, columns in
+              ((m, medication), (s, symptom + ethnicity), (p, ethnicity))]
+    nulls = [left.select(*keys).join(right.select(*keys), keys, "left_anti")
+             .select(F.explode(F.array(*map(F.lit, columns))), F.lit(None).cast("string")).distinct()
+             for left, right, keys, columns in unmet]
+    return reduce(DataFrame.union, values + nulls).distinct()
+
+
 def medication_rows(wide: DataFrame) -> DataFrame:
     """Wide-table rows that carry both a start date and a medication code."""
     return filter_not_null(wide, ["start_date", "medication_code"])

@@ -357,7 +357,8 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.distinct_values(_wide(spark, folder, income_values=False), reports.DISTINCT_VALUE_COLUMNS)
+    """Values of five wide-table columns, taken from the cleaned tables."""
+    return reports.distinct_values_of_tables(_all_cleaned(spark, folder, income_values=False))
 
 
 def distinct_patients(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from hypothesis import strategies as st
 
 from clinark.plans import combine
 from clinark.plans import duckdb_sql as sql
+from clinark.operators.profiling import distinct_values
+from clinark.plans.reports import DISTINCT_VALUE_COLUMNS, distinct_values_of_tables
 from clinark.schemas import CLEAN_SCHEMAS
 
 D = [dt.date(2020, 1, 1), dt.date(2020, 1, 2), None]
@@ -88,6 +90,9 @@ def test_wide_table_and_join_counts_match_sql(spark, tables):
     want = Counter(tuple(_norm(v) for v in r) for r in con.execute(wide_sql).fetchall())
     assert got == want
 
+    assert (set(distinct_values_of_tables(frames).collect())
+            == set(distinct_values(wide, DISTINCT_VALUE_COLUMNS).collect()))
+
     got_counts = {r.join_name: tuple(r)[1:] for r in combine.join_outcome_counts(frames).collect()}
     want_counts = {r[0]: tuple(r[1:]) for r in con.execute(counts_sql).fetchall()}
     assert got_counts == want_counts

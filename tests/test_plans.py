@@ -16,7 +16,8 @@ def test_cleaners_do_not_shuffle_and_push_filters(spark):
         plan = _plan(getattr(runs, name)(spark, folder))
         assert "Exchange" not in plan, name
     meds = _plan(runs.clean_medications(spark, folder))
-    assert "PushedFilters: [IsNotNull(START), IsNotNull(STOP)" in meds
+    pushed = meds.split("PushedFilters: ")[1]
+    assert "IsNotNull(START)" in pushed and "IsNotNull(STOP)" in pushed
 
 
 def test_no_python_in_query_plans(spark):
