@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinark.llm import contamination, language, mixing, near_duplicates, personal_data
-from clinark.llm.scan import stored
+from clinark.sources.parquet import stored
 
 
 def _held(docs: DataFrame) -> DataFrame:
