@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinark.llm.components import components
+from clinark.operators.components import components
 from clinark.llm.groups import by_group, tiled
 from clinark.llm.near_duplicates import confirmed_groups, likely_links
-from clinark.llm.scan import scan_text, stored
+from clinark.llm.scan import scan_text
+from clinark.sources.parquet import stored
 from clinark.llm.words import SPACED, mixed, shingles, slices, word_hashes
 
 SHINGLE = 5

@@ -37,11 +37,21 @@ IN_HEAD = frozenset("base link meta script style noscript template title".split(
 #: The share of the threshold that other parts need: density grows with length, so a short part of a story lies below the whole.
 PART = 0.5
 #: Words of class names, ids and roles that mark menus, notices, adverts and reader comments.
-NOISE_WORDS = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer discussion disqus footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion
-    related replies respond search share sharing sidebar signup skyscraper social sponsor sponsored subscribe subscription
-    toolbar widget widgets""".split())
+NOISE_WORDS = frozenset("""ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies disqus footer gdpr
+    masthead menu modal nav navbar navigation newsletter pager pagination popup promo promoted
+    sidebar signup skyscraper sponsor sponsored subscribe""".split())
+#: Words that mark such parts too, but also stories: a share price, a search for survivors, any part made by a site builder.
+DOUBTFUL_WORDS = frozenset("""alert copyright disclaimer discussion header notice promotion related replies respond search share
+    sharing social subscription toolbar widget widgets""".split())
+#: Words that say nothing about what a part holds.
+LAYOUT_WORDS = frozenset("""area bar block bottom box btn button buttons col column container danger error fixed icon icons info inner item
+    items left link links list message mobile outer panel primary right row section secondary site sticky success text top warning
+    wrap wrapper""".split())
+#: How sure it is that an element is noise: doubtful words among others, only such words, beyond doubt.
+MIXED, DOUBTFUL, CERTAIN = 1, 2, 3
+#: What a doubtful element's densities count for when the densest part is chosen.
+DOUBT = 0.5
 #: Those of them that can lie in one another, by way of a list or table.
 NESTED = frozenset(("li", "dt", "dd", "td", "th", "tr"))
 _TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
@@ -50,28 +60,34 @@ _MARKS = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_noise(tag: str, attributes: str) -> bool:
+def _noise(tag: str, attributes: str) -> int:
+    """How surely an element is no part of the article, 0 if nothing says so."""
     if tag in NOISE:
-        return True
+        return CERTAIN
     if not attributes or tag in ("html", "body") or tag in HELD:
-        return False
+        return 0
+    found = 0
     for name, *values in _MARKS.findall(attributes):
         value, name = "".join(values), name.lower()
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
+            return CERTAIN
         if name in ("class", "id", "role"):
             for part in value.split():
-                words = [w.lower() for w in _WORDS.findall(part)]
-                if words and words[0] not in ("has", "with", "no", "without") and not NOISE_WORDS.isdisjoint(words):
-                    return True
-    return False
+                words = {w.lower(): None for w in _WORDS.findall(part)}
+                if not words or next(iter(words)) in ("has", "with", "no", "without"):
+                    continue
+                if not NOISE_WORDS.isdisjoint(words):
+                    return CERTAIN
+                if not DOUBTFUL_WORDS.isdisjoint(words):
+                    found = max(found, DOUBTFUL if words.keys() <= DOUBTFUL_WORDS | LAYOUT_WORDS else MIXED)
+    return found
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "doubt", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: int):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: int, doubt: int = 0):
+        self.tag, self.parent, self.doubt = tag, parent, doubt
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -159,7 +175,8 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
             nodes[node].tags += 1
             block += tag == "hr"
             continue
-        noisy = not noise and _is_noise(tag, m[3])
+        doubt = 0 if noise else _noise(tag, m[3])
+        noisy = doubt == CERTAIN or doubt == DOUBTFUL and tag not in BLOCKS
         if noisy:
             block += tag in BLOCKS or tag in NOISE
         if m[3].endswith("/") and tag in ("svg", "math"):
@@ -177,7 +194,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[int, int, str]]]:
             nodes[node].link_tags += 1
         if tag in BLOCKS:
             block += 1
-            nodes.append(_Element(tag, node))
+            nodes.append(_Element(tag, node, doubt))
             node = len(nodes) - 1
     return nodes, pieces
 
@@ -204,7 +221,7 @@ def _measure(nodes: list[_Element]) -> None:
             c, t, lc, lt = n.chars, max(1, n.tags), max(1, n.link_chars), max(1, n.link_tags)
             base = math.log(c / max(1, c - n.link_chars) * n.link_chars + share * c + math.e)
             n.density = c / t * max(0.0, math.log(max(1.0, c / lc * t / lt)) / max(1.0, base))
-        if n.parent >= 0:
+        if n.parent >= 0 and n.doubt != DOUBTFUL:
             nodes[n.parent].total += n.density
 
 
@@ -217,7 +234,10 @@ def main_text(page: str | None) -> str:
     filled = [k for k, n in enumerate(nodes) if n.chars]
     if not filled:
         return ""
-    best = max(filled, key=lambda k: (nodes[k].total, nodes[k].density, -k))
+    weight = [1.0] * len(nodes)
+    for k, n in enumerate(nodes[1:], 1):
+        weight[k] = min(weight[n.parent], DOUBT if n.doubt == DOUBTFUL else 1.0)
+    best = max(filled, key=lambda k: (nodes[k].total * weight[k], nodes[k].density * weight[k], -k))
     threshold, at, path = nodes[best].density, best, [best]
     while (at := nodes[at].parent) >= 0:
         path.append(at)
@@ -225,16 +245,18 @@ def main_text(page: str | None) -> str:
             threshold = min(threshold, nodes[at].density)
     edge, above = next((k for k in path if nodes[k].tag in HELD), best), set(path)
     # Of what lies beside the densest part within its article or main element, further articles have to be dense themselves.
-    whole, taken = [False] * len(nodes), [False] * len(nodes)
+    # A doubtful element stays if it holds the densest part, or if other words name it as well and it is dense.
+    whole, taken, dropped = [False] * len(nodes), [False] * len(nodes), [False] * len(nodes)
     for k, n in enumerate(nodes):
         dense = k not in above and n.density >= PART * threshold > 0 and 2 * n.link_chars < n.chars
+        dropped[k] = n.parent >= 0 and dropped[n.parent] or k not in above and n.doubt > (MIXED if dense else 0)
         whole[k] = k == best or dense or n.parent >= 0 and whole[n.parent]
-        taken[k] = whole[k] or k == edge or n.parent >= 0 and taken[n.parent] and n.tag not in HELD
+        taken[k] = not dropped[k] and (whole[k] or k == edge or n.parent >= 0 and taken[n.parent] and n.tag not in HELD)
     blocks: dict[int, list[str]] = {}
     for node, block, text in pieces:
         if taken[node]:
-            blocks.setdefault(block, []).append(text)
-    texts = (" ".join(html.unescape("".join(b)).split()) for b in blocks.values())
+            blocks.setdefault(block, []).append(html.unescape(text))
+    texts = (" ".join("".join(b).split()) for b in blocks.values())
     return "\n\n".join(t for t in texts if t)
 
 
@@ -242,8 +264,9 @@ def extract_main_text(pages: DataFrame, keep: list[str], markup: str = "html") -
     """The ``keep`` columns with text, the main text of each page, and n_chars, its length in code points.
 
     The whole page is read.  Menus, headers, footers, sidebars, notices,
-    adverts, forms, scripts, styles and reader comments are left out; a NULL
-    or empty page has an empty text.
+    adverts, forms, scripts, styles and reader comments are left out.  A class
+    name that may also belong to a story, such as ``widget``, only counts
+    against parts beside the densest text.  A NULL or empty page has an empty text.
     """
 
     def build(column: pa.Array) -> list[pa.Array]:

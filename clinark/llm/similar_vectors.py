@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinark.llm.components import components
+from clinark.operators.components import components
 from clinark.llm.groups import by_group, tiled
-from clinark.llm.scan import stored
+from clinark.sources.parquet import stored
 
 THRESHOLD = 0.98
 TILE_ROWS = 1500

@@ -24,6 +24,14 @@ PAGES = {
                                f"<table><tr><td class=ad>Buy<td>{LONG}</table><div><nav>Menu</div><p>{LONG}</div>",
                                f"{LONG}\n\n{LONG}\n\n{LONG}\n\n{LONG}"),
     "paragraphs within noise": (f"<article><p>{LONG}<button><p>x</p>y</button> on<aside><p>x<p>y</aside><p>{LONG}</article>", f"{LONG}\n\non\n\n{LONG}"),
+    "story in a site builder's widget": (f'<body><article><p>Read on.</p></article><div class="elementor-widget elementor-widget-theme-post-content">'
+                                         f"<p>{LONG}</p><p>{LONG}</p></div></body>", f"{LONG}\n\n{LONG}"),
+    "story in a plain widget": (f"<body><div class=widget><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><p>Hi</p></body>", f"{LONG}\n\n{LONG}\n\n{LONG}"),
+    "part with a doubtful name": (f'<article><p>{LONG}</p><section class="share-price-report"><p>{LONG}</p></section><p>{LONG}</p></article>',
+                                  f"{LONG}\n\n{LONG}\n\n{LONG}"),
+    "notices and sharing": (f'<article><p>{LONG}</p><div class="share-buttons"><a href=x>Share</a></div><div class="alert alert-info">{LONG}</div>'
+                            f'<ul class="related-posts"><li><a href=x>{LONG}</a></ul><span class=share>Share</span><p>{LONG}</p></article>', f"{LONG}\n\n{LONG}"),
+    "references over tags": (f"<p>AT&<b>amp;</b>T &amp;amp; {LONG}", f"AT&amp;T &amp; {LONG}"),
     "unclosed": (f"<article><p title='>'>{LONG}<!-- no end <p>x", LONG),
     "plain": ("just words", "just words"),
     "nothing": ("<html><body></body></html>", ""),

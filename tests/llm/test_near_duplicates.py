@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from clinark.llm import near_duplicates as nd
-from clinark.llm.components import components
+from clinark.operators.components import components
 
 
 def brute(texts):
