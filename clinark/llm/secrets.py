@@ -11,44 +11,57 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinark.sources.parquet import stored
 
 #: Words that a password or key is named by.
 NAMES = "(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?)"
-#: The start of a value that follows such a word or an assignment.
-_GIVEN = rf"""(?<=[\s:="'])(?![\s:="'])(?<=(?i:{NAMES})[\s:="']{{1,5}}|[^=!<>]=\s?["']?)"""
-#: Quoted values given so, long strings anywhere, and shorter values given so, without the marks that end a sentence.
-CANDIDATE = (rf"""{_GIVEN}(?<=["'])[^\s"']{{4,200}}+(?=["'])"""
-             r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}+"
-             rf"""|{_GIVEN}[^\s"'`,;<>()]{{3,200}}[^\s"'`,;<>().:!?]""")
-#: Strings of known form: access keys of cloud and code hosts are secrets, plain words and numbers are not.
-SECRET_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|[0-9a-f]{40})$"
+#: What stands before a given value: such a word, or an assignment.
+GIVEN = rf"""(?:(?i:{NAMES})[\s:="']{{1,5}}|(?<![=!<>])=\s?["']?)"""
+#: Given values, quoted or without the marks that end a sentence, and long strings anywhere.
+CANDIDATE = (rf"""{GIVEN}(?![\s:="'])(?:(?<=["'])[^\s"']{{4,200}}+(?=["'])|[^\s"'`,;<>()]{{3,200}}[^\s"'`,;<>().:!?])"""
+             r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}+")
+#: Access keys of cloud and code hosts are secrets wherever they stand; plain words and numbers are not.
+SECRET_FORMS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,})$"
+#: Forty hexadecimal digits are a key where they are given, and the name of a version or file content in running text.
+DIGEST_FORM = "^[0-9a-f]{40}$"
+DIGEST_WORDS = ("commit", "revision", "checksum", "sha1", "hash", "digest", "version", "in", "of", "is")
 #: What is named a password and mixes letters with digits is one.
 PASSWORD_FORM = r"^(?=.*[A-Za-z])(?=.*[0-9]).{6,}$"
 HARMLESS_FORMS = r"^([0-9-]+|[A-Z]?[a-z]+([-_/][A-Za-z]?[a-z]+)*|[A-Z]+)$"
+#: Put around candidates; a control character that texts don't need.
+MARK = "\x01"
 #: How often the corpus has a word that counts as known.
 KNOWN = 5
 #: Labelled findings of each kind that the forest is trained on.
 SAMPLE_ROWS = 5000
 TREES, LEVELS, HASHED = 20, 6, 64
-NUMBERS = ("length", "changes", "digits", "capitals", "known")
+NUMBERS = ("length", "changes", "digits", "capitals", "known", "given")
 
 
 def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """A row for each candidate: doc_id, nth (its place among those of its text), path, value, before and after (words beside it)."""
+    """A row for each candidate of the texts.
+
+    Columns: doc_id, nth (its place among those of its text), path, value,
+    given (1 if it follows an assignment or a word such as password), before
+    and after (the words beside it).
+    """
+    # Candidates are marked in one pass, and stand at the odd places between the marks.
+    marked = F.regexp_replace(F.translate(F.col(f"`{text}`"), MARK, " "), CANDIDATE, f"{MARK}$0{MARK}")
     found = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{path}`").cast("string").alias("path"),
-                             F.regexp_extract_all(F.col(f"`{text}`"), F.lit(CANDIDATE), F.lit(0)).alias("values"),
-                             F.split(F.col(f"`{text}`"), CANDIDATE, -1).alias("rest")).where(F.size("values") > 0)
-    sides = F.transform(F.col("rest"), lambda r: F.struct(F.right(r, F.lit(40)).alias("end"), F.left(r, F.lit(40)).alias("start")))
-    each = F.arrays_zip("values", sides.alias("here"), F.slice(sides, 2, F.size("values")).alias("next"))
-    rows = found.select("doc_id", "path", F.posexplode(F.slice(each, F.lit(1), F.size("values"))).alias("nth", "c"))
-    word = r"([\p{L}\p{N}_]+)"
-    return rows.select("doc_id", "nth", "path", F.col("c")["values"].alias("value"),
-                       F.lower(F.regexp_extract(F.col("c")["here"]["end"], word + r"[^\p{L}\p{N}_]*$", 1)).alias("before"),
-                       F.lower(F.regexp_extract(F.col("c")["next"]["start"], word, 1)).alias("after"))
+                             F.split(marked, MARK, -1).alias("parts")).where(F.size("parts") > 1)
+    part = lambda k: F.coalesce(F.get("parts", k), F.lit(""))
+    context = lambda k: F.struct(F.concat(F.right(part(k - 2), F.lit(40)), F.right(part(k - 1), F.lit(40))).alias("left"),
+                                 part(k).alias("match"), F.concat(F.left(part(k + 1), F.lit(40)), F.left(part(k + 2), F.lit(40))).alias("right"))
+    each = F.transform(F.sequence(F.lit(1), F.size("parts") - 2, F.lit(2)), context)
+    rows = found.select("doc_id", "path", F.posexplode(each).alias("nth", "c")).select("doc_id", "nth", "path", "c.*")
+    given, word = F.regexp_extract("match", f"^{GIVEN}", 0), r"([\p{L}\p{N}_]+)"
+    return rows.select("doc_id", "nth", "path", F.substring("match", F.length(given) + 1, F.length("match")).alias("value"),
+                       (given != "").cast("double").alias("given"),
+                       F.lower(F.regexp_extract(F.concat("left", given), word + r"[^\p{L}\p{N}_]*$", 1)).alias("before"),
+                       F.lower(F.regexp_extract("right", word, 1)).alias("after"))
 
 
 def _described(found: DataFrame, documents: DataFrame, text: str) -> DataFrame:
@@ -65,16 +78,20 @@ def _described(found: DataFrame, documents: DataFrame, text: str) -> DataFrame:
         "known": F.coalesce("covered", F.lit(0)) / F.length("value"), "path": F.coalesce("path", F.lit(""))})
 
 
-def _known() -> Column:
-    """1 for findings whose form settles that they are secrets, 0 for harmless ones, else NULL."""
+def known_findings(found: DataFrame) -> DataFrame:
+    """Label the findings whose form settles what they are: label 1 for secrets, 0 for others."""
     value, named = F.col("value"), F.col("before").rlike(f"{NAMES}$")
-    return (F.when(value.rlike(SECRET_FORMS) | named & value.rlike(PASSWORD_FORM), 1.0)
-            .when(~named & value.rlike(HARMLESS_FORMS), 0.0))
+    digest, given = value.rlike(DIGEST_FORM), F.col("given") == 1
+    label = (F.when(value.rlike(SECRET_FORMS) | named & value.rlike(PASSWORD_FORM) | digest & given, 1.0)
+             .when(digest | ~named & value.rlike(HARMLESS_FORMS), 0.0))
+    return found.select("value", "before", label.alias("label")).where("label is not null").distinct()
 
 
-def known_findings(found: DataFrame) -> DataFrame:
-    """Label the findings whose form settles what they are: label 1 for secrets, 0 for others."""
-    return found.select("value", "before", _known().alias("label")).where("label is not null").distinct()
+def _in_prose(sample: DataFrame) -> DataFrame:
+    """The given keys of a sample that look like digests once more, as they would stand in running text: no secrets there."""
+    words = F.array(*map(F.lit, DIGEST_WORDS))
+    return sample.where(F.col("value").rlike(DIGEST_FORM) & (F.col("label") == 1)).withColumns({
+        "given": F.lit(0.0), "label": F.lit(0.0), "before": F.get(words, F.pmod("order", F.lit(len(DIGEST_WORDS))).cast("int"))})
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id: str = "doc_id", text: str = "text",
@@ -82,8 +99,9 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id
     """Every candidate in the whole texts with score, the chance that it is a secret, and secret (0.5 or more).
 
     ``findings`` are labelled examples: value, before (the word before it) and
-    label (1 secret, 0 not); without them, findings of known form are taken,
-    and secrets of known form have score 1.
+    label (1 secret, 0 not); without them, findings of known form are taken.
+    Forms only label examples: the forest scores every candidate.
+    Documents may repeat; a NULL or empty text has no candidates.
     Up to ``SAMPLE_ROWS`` of each label are learnt.  With one label only there
     is nothing to tell apart, and all candidates stay with score 1.
     """
@@ -92,7 +110,8 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id
     labels = (findings if findings is not None else known_findings(found)).select("value", "before", "label")
     examples = described.join(labels, ["value", "before"]).withColumn("order", F.xxhash64("value", "doc_id", "nth"))
     parts = [examples.where(F.col("label") == k).orderBy("order").limit(SAMPLE_ROWS) for k in (0, 1)]
-    sample = stored(parts[0].union(parts[1]), "secrets")
+    sample = parts[0].union(parts[1])
+    sample = stored(sample if findings is not None else sample.union(_in_prose(sample).select(sample.columns)), "secrets")
     columns = [F.col("doc_id").alias(doc_id), "nth", "value"]
     if sample.select("label").distinct().count() < 2:
         return described.select(*columns, F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
@@ -101,6 +120,4 @@ def find_secrets(documents: DataFrame, findings: DataFrame | None = None, doc_id
         VectorAssembler(inputCols=[*NUMBERS, "words"], outputCol="features"),
         RandomForestClassifier(numTrees=TREES, maxDepth=LEVELS, seed=13)]).fit(sample)
     score = F.get(vector_to_array("probability"), F.lit(1))
-    if findings is None:
-        score = F.when(_known() == 1, 1.0).otherwise(score)
     return model.transform(described).select(*columns, score.alias("score"), (score >= 0.5).alias("secret"))

@@ -26,7 +26,7 @@ def test_unknown_forms_are_found_and_words_left(spark):
 def test_candidates_and_their_neighbours(spark):
     text = 'Password=0123456789abcdefXY== and token = "ABCDEFGH01234567", end'
     rows = candidates(spark.createDataFrame([(1, text, "p")], "doc_id long, text string, source string")).collect()
-    assert [tuple(r) for r in rows] == [(1, 0, "p", "0123456789abcdefXY==", "password", "and"), (1, 1, "p", "ABCDEFGH01234567", "token", "end")]
+    assert [tuple(r) for r in rows] == [(1, 0, "p", "0123456789abcdefXY==", 1.0, "password", "and"), (1, 1, "p", "ABCDEFGH01234567", 1.0, "token", "end")]
 
 
 def test_short_passwords_are_found(spark):
@@ -38,5 +38,16 @@ def test_short_passwords_are_found(spark):
         (0, "hunter2", True), (1, "Tr0ub4dor&3xyz", True), (2, "s3cret!,(x)", True), (3, "green", False)}
 
 
+def test_digests_in_prose_are_no_secrets(spark):
+    # Made-up keys and digests, for the test.
+    rng = random.Random(8)
+    digest = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    docs = documents(spark) + [(5000 + k, f'Then set api_key = "{digest()}" in the settings.', "conf/app") for k in range(60)]
+    prose = ["fixed in commit {}", "The sha1 checksum {} is right.", "see revision {}, please"]
+    docs += [(6000 + k, prose[k % 3].format(digest()), "conf/app") for k in range(9)]
+    rows = find_secrets(spark.createDataFrame(docs, "doc_id long, text string, source string")).where("doc_id >= 5000").collect()
+    assert len(rows) == 69 and all(r.secret == (r.doc_id < 6000) for r in rows)
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
