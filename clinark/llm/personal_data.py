@@ -142,10 +142,11 @@ def learn_patterns(evidence: DataFrame) -> DataFrame:
     """Confident patterns and the kind of data each marks.
 
     ``evidence`` has a row for each identifier in a text and pattern around
-    it: value, pattern, and kind (NULL for identifiers of unknown form).
+    it: value, pattern, and kind (NULL for identifiers of unknown form).  A
+    pattern seen around as many seeds of several kinds marks the first by name.
     """
     links = evidence.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    seeded = links.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind").alias("marks")).where(F.col("seeds") >= SEEDS)
+    seeded = links.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind", deterministic=True).alias("marks")).where(F.col("seeds") >= SEEDS)
     links = stored(links.join(seeded, "pattern"), "personal-data")
     scores = links.select("value", F.col("kind").isNotNull().cast("double").alias("belief")).distinct()
     patterns = None
@@ -165,7 +166,8 @@ def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text"
     code points (end exclusive) and its kind.  NULL and empty texts have none.
     """
     key = f"text_{uuid.uuid4().hex}"  # unlike any column that documents have
-    documents = documents.withColumn(key, F.xxhash64(F.col(f"`{text}`"), F.length(f"`{text}`")))
+    # Two hashes tell billions of texts apart.
+    documents = documents.withColumn(key, F.struct(*[F.xxhash64(F.lit(k), F.col(f"`{text}`")).alias(f"h{k}") for k in (1, 2)]))
     rows = scan_text(documents, text, [key],
                      "found array<struct<start:long,end:long,kind:string,value:string,pattern:string>>", _evidence)
     evidence = stored(rows.select(key, F.explode("found").alias("f")).select(key, "f.*"), "personal-data")

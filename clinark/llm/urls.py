@@ -2,7 +2,7 @@
 
 Paths are turned into templates per host: segments with digits, and places
 where a host has very many different segments, become wildcards.  URLs that the
-rules decide are the labelled examples.  Going down each host's tree, a branch
+rules decide are labelled examples, besides those that the caller gives.  Going down each host's tree, a branch
 whose labels look like its parent's is merged with it; others get their own
 share of blocked examples, smoothed by the parent's.  A branch without labelled
 examples has the share of all examples.  Templates with a high share are rejected.
@@ -82,21 +82,35 @@ def path_templates(urls: DataFrame) -> DataFrame:
         "host", "form", "template", "share", F.when(F.col("share") >= REJECTED, "block").otherwise("allow").alias("told"))
 
 
-def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rules=RULES) -> DataFrame:
+def _form(path: str = "path") -> Column:
+    """The segments of a path, those with digits as wildcards."""
+    return F.split(F.regexp_replace(path, r"[^/.]*[0-9][^/.]*", "*"), "/")
+
+
+def judge_urls(pages: DataFrame, page_id: str = "page_id", url: str = "url", rules=RULES,
+               examples: DataFrame | None = None) -> DataFrame:
     """Allow or block every URL.
 
+    ``examples`` are further labelled URLs: url and blocked (1 or 0).  One that
+    is labelled both ways counts as blocked; rows without a label are left out.
+
     Returns the page's id, host, path, rule (the longest that fits, else
     NULL), verdict (the rule's, else its path template's) and template.  A
-    NULL URL or one without ``://`` has an empty host and path.
+    NULL URL or one without ``://`` has an empty host and path.  Between rules
+    of the same length that fit, the later one wins.
     """
     host, path = host_and_path(F.col(f"`{url}`"))
     rows = pages.select(F.col(f"`{page_id}`").alias(page_id), host.alias("host"), path.alias("path"))
     rule, verdict = matched_rule(F.col("host"), F.col("path"), rules)
-    form = F.split(F.regexp_replace("path", r"[^/.]*[0-9][^/.]*", "*"), "/")
-    rows = rows.withColumns({"rule": rule, "ruled": verdict, "form": form})
+    rows = rows.withColumns({"rule": rule, "ruled": verdict, "form": _form()})
     blocked = F.when(F.col("ruled").isNotNull(), (F.col("ruled") == "block").cast("int"))
     # A URL that many pages have is one example, so that verdicts don't change with repeats.
-    templates = path_templates(rows.select("host", "path", "form", blocked.alias("blocked")).distinct())
+    known = rows.select("host", "path", "form", blocked.alias("blocked"))
+    if examples is not None:
+        host, path = host_and_path(F.col("url"))
+        told = examples.select(host.alias("host"), path.alias("path"), F.col("blocked").cast("int").alias("blocked"))
+        known = known.unionByName(told.where("blocked is not null").withColumn("form", _form()))
+    templates = path_templates(known.groupBy("host", "path", "form").agg(F.max("blocked").alias("blocked")))
     return rows.join(templates, ["host", "form"], "left").select(
         page_id, "host", "path", "rule", F.coalesce("ruled", "told", F.lit("allow")).alias("verdict"),
         F.concat_ws("/", "template").alias("template"))

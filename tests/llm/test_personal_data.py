@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clinark.llm.personal_data import _identifiers, base_spans, find_personal_data, redacted
+from clinark.llm.personal_data import _identifiers, base_spans, find_personal_data, learn_patterns, redacted
 
 FORMS = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
          r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"]
@@ -60,6 +60,13 @@ def test_patterns_find_digit_groups_and_words_without_digits(spark):
     assert {r.text: r.clean for r in found if r.text in more} == more
 
 
+def test_a_pattern_around_two_kinds_marks_the_first_by_name(spark):
+    rows = [(f"{kind}{k}", "call _ now", kind) for kind in ("phone", "card") for k in range(20)]
+    for order in (rows, rows[::-1]):
+        evidence = spark.createDataFrame(order, "value string, pattern string, kind string").repartition(5)
+        assert [r.marks for r in learn_patterns(evidence).collect()] == ["card"]
+
+
 def test_very_long_runs_are_linear():
     assert base_spans("1" * 200_000 + "a" * 200_000 + "@" * 1000 + "+1" + " " * 200_000) == []
     assert _identifiers("1 " * 200_000 + "1a", []) == []

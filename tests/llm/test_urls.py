@@ -37,5 +37,16 @@ def test_unlabelled_branches_are_not_judged_by_their_siblings(spark):
         assert {r.path.split("/")[1] for r in rows if r.verdict == "block"} == {"de"}
 
 
+def test_labelled_pages_block_a_section_of_a_host_without_rules(spark):
+    urls = [f"http://news.test/{part}/{k}/x" for part in ("win-prizes", "sport", "culture") for k in range(80)]
+    told = [(u, int("win-prizes" in u)) for u in urls[::2]] + [("http://news.test/sport/1/x", None), (None, 1)]
+    examples = spark.createDataFrame(told, "url string, blocked int")
+    for times in (1, 5):
+        pages = spark.createDataFrame([(1, u) for u in urls * times], "page_id int, url string")
+        rows = judge_urls(pages, examples=examples).collect()
+        assert len(rows) == len(urls) * times
+        assert {(r.path.split("/")[1], r.verdict) for r in rows} == {("win-prizes", "block"), ("sport", "allow"), ("culture", "allow")}
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
