@@ -37,6 +37,11 @@ def _row_key() -> Column:
     return F.xxhash64("doc_doc_id", "doc_text")
 
 
+def _second_key() -> Column:
+    """Tells documents apart whose first key is the same by chance, as a few in ten billion are."""
+    return F.xxhash64(F.lit(2), "doc_text", "doc_doc_id")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language; ``lang`` gets the recognised one where it was NULL.
 
@@ -51,28 +56,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    held = _held(docs).withColumn("row_key", _row_key())
+    """Keep one document of each group of near copies, and of equal rows; texts that are NULL or have no words are no copies of each other."""
+    held = _held(docs).withColumns({"row_key": _row_key(), "second_key": _second_key()})
     keep = near_duplicates.near_duplicates(held, "row_key", "doc_text").where("kept").select("row_key")
-    return _given(held.join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]), docs)
+    return _given(held.join(keep, "row_key", "left_semi").dropDuplicates(["row_key", "second_key"]), docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut benchmark passages out of the texts; a document of which nothing is left goes."""
+    """Cut benchmark passages out of the texts; a document of which nothing is left goes.
+
+    Equal texts are cut alike; a NULL or empty text stays.
+    """
     held, benchmark = _held(docs), spark.read.parquet(f"{folder}/benchmark.parquet")
     found = contamination.find_contamination(held, benchmark, held.columns, "doc_text").where("n_hit = 0 or n_hit < n_words")
     return _retold(found, docs, contamination.without_spans("doc_text"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind."""
+    """Replace personal data by its kind, in equal texts alike; a NULL or empty text stays."""
     held = _held(docs)
     found = personal_data.find_personal_data(held, held.columns, "doc_text")
     return _retold(found, docs, personal_data.redacted("doc_text"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents of the training mix and ``copies``, how often each is read."""
+    """The documents of the training mix and ``copies``, how often each is read.
+
+    Documents without words are never read.
+    """
     mixed = mixing.mix(_held(docs), F.array("doc_source"), _row_key(), "doc_text").where("copies > 0")
     return mixed.select(*[F.col(f"`doc_{c}`").alias(c) for c in docs.columns if c.lower() != "copies"], "copies")
 
