@@ -59,9 +59,14 @@ def left_join_chain_sizes(cleaned: Mapping[str, DataFrame], cohort: DataFrame) -
 
 
 def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
-    """Draft wide table with null-safe full joins and suffixed clashing columns."""
+    """Draft wide table with null-safe full joins and suffixed clashing columns.
+
+    All joins but the last can split a patient or visit with very many
+    prescriptions.  The last matches NULL keys too, and which of those the
+    chain holds is only known once it is built.
+    """
     step = join_with_suffixes(cleaned["medications"], cleaned["conditions"],
-                              MEDICATION_CONDITION_KEYS, how="full")
+                              MEDICATION_CONDITION_KEYS, how="full", split=True)
     # Patient-keyed steps use the skew-splittable form: one patient may own
     # a large share of all prescriptions.  Full joins keep every input row's
     # id, so the ids of the tables joined so far (NULL included) are exactly

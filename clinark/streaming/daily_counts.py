@@ -4,13 +4,16 @@ Cleaned medication rows are reduced to distinct (start_date,
 medication_code) pairs with streaming deduplication, and the pairs are
 counted per day.  The state is bounded by days x codes, not by rows.  No
 watermark is used, so a late file for an old day updates that day.  Each
-micro-batch rewrites the whole result table (one row per day, so small
-whatever the input size), which makes the output idempotent across
-restarts from the checkpoint.
+micro-batch writes the whole result (one row per day, so small whatever the
+input size) as one file into a folder of its own.  Readers take the latest, so
+they never find the result missing or half written, and a batch that is
+repeated after a restart changes nothing.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +33,7 @@ def start_daily_counts_stream(spark: SparkSession, source_dir: str, result_dir:
                                                                      "medications")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        batch.coalesce(1).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir)
@@ -49,5 +52,7 @@ def run_daily_counts_once(spark: SparkSession, source_dir: str, result_dir: str,
 
 
 def read_daily_counts(spark: SparkSession, result_dir: str) -> DataFrame:
-    return (spark.read.schema("start_date date, distinct_medications bigint").parquet(result_dir)
-            .orderBy("start_date"))
+    """The counts of the latest batch, in order of days."""
+    batches = spark.read.schema("start_date date, distinct_medications bigint, batch bigint").parquet(result_dir)
+    latest = batches.agg(F.max("batch")).scalar()
+    return batches.where(F.col("batch") == latest).drop("batch").orderBy("start_date")

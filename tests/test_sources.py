@@ -265,3 +265,20 @@ def test_workbook_numbers_and_times_are_exact():
         "CODE": [10939881000119105], "AT": ["2020-01-02 10:20:30"]}
     with pytest.raises(ValueError, match="number"):
         decode_workbook(data, ["AT"], ["bigint"])
+
+
+def test_a_large_file_in_a_folder_is_read_by_several_tasks(spark, scratch):
+    df = spark.range(60_000).selectExpr("id", "concat('name, ', id) as name")
+    csv_sink(df.coalesce(1), os.path.join(scratch, "one"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        tasks = {}
+        for multi_line in (True, False):
+            found = csv_dir_scan(spark, os.path.join(scratch, "one"), df.schema, multi_line=multi_line)
+            tasks[multi_line] = found.rdd.getNumPartitions()
+            assert found.exceptAll(df).isEmpty() and found.count() == 60_000
+        assert tasks[True] == 1 and tasks[False] >= 5
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
