@@ -18,8 +18,8 @@ from clinark.sources.parquet import stored
 
 #: Words that a password or key is named by.
 NAMES = "(?:passw(?:or)?d|passphrase|passcode|pwd|secret|token|credentials?)"
-#: What stands before a given value: such a word, or an assignment.
-GIVEN = rf"""(?:(?i:{NAMES})[\s:="']{{1,5}}|(?<![=!<>])=\s?["']?)"""
+#: What stands before a given value: such a word, or an assignment.  Looking at the first letter saves most of the search.
+GIVEN = rf"""(?=[pstcPSTC=])(?:(?i:{NAMES})[\s:="']{{1,5}}|(?<![=!<>])=\s?["']?)"""
 #: Given values, quoted or without the marks that end a sentence, and long strings anywhere.
 CANDIDATE = (rf"""{GIVEN}(?![\s:="'])(?:(?<=["'])[^\s"']{{4,200}}+(?=["'])|[^\s"'`,;<>()]{{3,200}}[^\s"'`,;<>().:!?])"""
              r"|(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+={0,2}+")
@@ -49,7 +49,7 @@ def candidates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and after (the words beside it).
     """
     # Candidates are marked in one pass, and stand at the odd places between the marks.
-    marked = F.regexp_replace(F.translate(F.col(f"`{text}`"), MARK, " "), CANDIDATE, f"{MARK}$0{MARK}")
+    marked = F.regexp_replace(F.replace(F.col(f"`{text}`"), F.lit(MARK), F.lit(" ")), CANDIDATE, f"{MARK}$0{MARK}")
     found = documents.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{path}`").cast("string").alias("path"),
                              F.split(marked, MARK, -1).alias("parts")).where(F.size("parts") > 1)
     part = lambda k: F.coalesce(F.get("parts", k), F.lit(""))
