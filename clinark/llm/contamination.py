@@ -12,14 +12,18 @@ match; every word of every text is looked at.
 from __future__ import annotations
 
 import math
+import sys
+import uuid
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinark.llm.scan import scan_text
 from clinark.llm.words import ALPHANUMERIC, slices, word_hashes
+from clinark.sources.parquet import stored
 
 WINDOW = 10
 SHARD_WORDS = 1 << 20
@@ -79,6 +83,8 @@ class PhraseIndex:
             word = phrases[alive, column]
             low, high = self.back(word, low), self.back(word, high)
             alive, low, high = (x[low < high] for x in (alive, low, high))
+            if not len(alive):
+                break
         counts = high - low
         which = np.repeat(alive, counts)
         row = np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
@@ -211,41 +217,86 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, keep: list[st
     case.  An item of fewer words than ``window`` is one window; NULL and
     empty texts have no words and match nothing; an item without an id still
     marks words.  The benchmark is searched in blocks of ``block_chars``
-    characters, each held by every task, so a benchmark of any size can be
-    used; each further block costs one more pass.
+    characters, one at a time, so that a task holds one block however large
+    the benchmark is.  With several blocks the documents are stored once, and
+    each further block reads their texts and stores only what it finds.
     """
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / block_chars))
-    out, kept = documents, text.lower() in (c.lower() for c in keep)
-    for block in range(blocks):
+
+    def scanner(block: int):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
-        phrases = Phrases([tuple(r) for r in part.distinct().collect()], window)
-        if block == 0:
-            out = scan_text(out, text, keep if kept or blocks == 1 else [*keep, text], FOUND, _scanner(phrases))
-            continue
-        held = out.withColumnsRenamed({c: f"{c}__before" for c in ("spans", "items")})
-        out = _merged(scan_text(held, text, held.columns, FOUND, _scanner(phrases)))
-    return out if kept or blocks == 1 else out.drop(text)
-
-
-def _merged(df: DataFrame) -> DataFrame:
-    """Join what two blocks of the benchmark found: spans that touch become one."""
-    joined = F.aggregate(
-        F.array_sort(F.concat("spans", "spans__before")), F.expr(f"cast(array() as {SPANS})"),
+        return _scanner(Phrases([tuple(r) for r in part.distinct().collect()], window))
+
+    if blocks == 1:
+        return scan_text(documents, text, keep, FOUND, scanner(0))
+    row, body, more = (uuid.uuid4().hex for _ in range(3))
+    numbered = documents.select(*[documents[f"`{c}`"] for c in keep], documents[f"`{text}`"].cast("string").alias(body),
+                                F.monotonically_increasing_id().alias(row))
+    first = stored(scan_text(numbered, body, [*keep, body, row], FOUND, scanner(0)), "contamination")
+    later = [stored(scan_text(first, body, [row], FOUND, scanner(block)).where("n_hit > 0").select(row, "spans", "items"),
+                    "contamination") for block in range(1, blocks)]
+    found = reduce(DataFrame.unionByName, later).groupBy(row).agg(F.struct(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")).alias(more))
+    also = lambda c: F.when(F.col(more).isNull(), F.col(c)).otherwise(F.concat(c, F.col(more)[c]))
+    return first.join(found, row, "left").withColumns({
+        "spans": _merged(also("spans")), "items": F.array_sort(F.array_distinct(also("items")))}).withColumn(
+        "n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end_word"] - s["first_word"])
+    ).drop(row, body, more)
+
+
+def _merged(spans: Column) -> Column:
+    """Spans in order; those that touch become one."""
+    last = lambda done: F.get(done, F.size(done) - 1)
+    return F.aggregate(
+        F.array_sort(spans), F.expr(f"cast(array() as {SPANS})"),
         lambda done, x: F.when(
-            (F.size(done) > 0) & (F.get(done, F.size(done) - 1)["end_word"] >= x["first_word"]),
+            (F.size(done) > 0) & (last(done)["end_word"] >= x["first_word"]),
             F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.get(done, F.size(done) - 1)["first_word"].alias("first_word"),
-                F.greatest(F.get(done, F.size(done) - 1)["end_word"], x["end_word"]).alias("end_word"),
-                F.get(done, F.size(done) - 1)["start"].alias("start"),
-                F.greatest(F.get(done, F.size(done) - 1)["end"], x["end"]).alias("end"))))
+                last(done)["first_word"].alias("first_word"),
+                F.greatest(last(done)["end_word"], x["end_word"]).alias("end_word"),
+                last(done)["start"].alias("start"),
+                F.greatest(last(done)["end"], x["end"]).alias("end"))))
         ).otherwise(F.concat(done, F.array(x))))
-    return (df.withColumn("spans", joined)
-            .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"),
-                                             lambda n, s: n + s["end_word"] - s["first_word"]))
-            .withColumn("items", F.array_sort(F.array_union("items", "items__before")))
-            .drop("spans__before", "items__before"))
+
+
+def _plain_words(text: str) -> Column:
+    """The words of a text in lower case, one space apart: runs of letters, combining marks and digits of any script."""
+    return F.trim(F.regexp_replace(F.lower(F.col(f"`{text}`").cast("string")), r"[^\p{L}\p{M}\p{Nd}]+", " "))
+
+
+def documents_per_item(documents: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
+                       item_text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """How many documents hold the whole text of each benchmark item, to see which benchmarks have leaked.
+
+    Returns item_id and documents for every row of ``benchmark``, repeated and
+    NULL ids included.  A document holds an item if the item's words follow
+    each other in it; case, punctuation and white space don't matter, accents
+    do.  Equal documents count each, several occurrences in one document once.
+    An item that is NULL or has no words is held by none.
+    """
+    items = benchmark.select(F.col(f"`{item_id}`").alias("item_id"), _plain_words(item_text).alias("words")).withColumn(
+        "phrase", F.sha2("words", 256))
+    found = find_contamination(documents.select(_plain_words(text).alias("text")), items, [], item_id="phrase",
+                               item_text="words", window=sys.maxsize, block_chars=block_chars)
+    counts = found.select(F.explode("items").alias("phrase")).groupBy("phrase").agg(F.count("*").alias("documents"))
+    return items.join(counts, "phrase", "left").select("item_id", F.coalesce("documents", F.lit(0)).alias("documents"))
+
+
+#: The same counts by plain text search, for small tables.
+DOCUMENTS_PER_ITEM_SQL = r"""
+WITH said AS (
+    SELECT ' ' || trim(regexp_replace(lower(text), '[^\p{L}\p{M}\p{Nd}]+', ' ', 'g')) || ' ' AS words FROM documents
+), items AS (
+    SELECT item_id, row_number() OVER () AS place,
+           trim(regexp_replace(lower(text), '[^\p{L}\p{M}\p{Nd}]+', ' ', 'g')) AS words
+    FROM benchmark
+)
+SELECT any_value(item_id) AS item_id, count(said.words) AS documents
+FROM items LEFT JOIN said ON items.words <> '' AND contains(said.words, ' ' || items.words || ' ')
+GROUP BY place
+"""
 
 
 def without_spans(text: str = "text", spans: str = "spans"):

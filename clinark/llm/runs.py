@@ -39,6 +39,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def benchmark_contamination_by_item(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents hold each benchmark item."""
+    return contamination.documents_per_item(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, and the one to keep."""
     return near.near_duplicates(_table(spark, folder, "documents"))

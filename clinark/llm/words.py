@@ -52,11 +52,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np
         first = last
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the step and of its inverse, for as many bytes as a slice has."""
     out = []
     for base in (_STEP, pow(_STEP, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
+        steps = np.full(SLICE_BYTES, base, np.uint64)
         steps[0] = 1
         out.append(np.multiply.accumulate(steps))
     return out[0], out[1]
@@ -86,8 +87,18 @@ def word_hashes(text: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tupl
     at = np.flatnonzero(begins)
     if not len(at):
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    up, down = _powers(1 << max(20, int(len(text) - 1).bit_length()))
-    sums = np.add.reduceat(_letter_values(kept.tobytes())[text] * up[:len(text)], at) * down[at]
+    up, down = _powers()
+    values, sums = _letter_values(kept.tobytes()), np.zeros(len(at), np.uint64)
+    for p in range(0, len(text), SLICE_BYTES):  # in pieces, as one text may be very long
+        piece = values[text[p:p + SLICE_BYTES]]
+        piece *= up[:len(piece)]
+        a, b = np.searchsorted(at, [p, p + len(piece)])
+        heads = at[a:b] - p
+        if a:  # the rest of a word that began in an earlier piece
+            rest = piece[:heads[0] if a < b else None].sum(keepdims=True)
+            sums[a - 1:a] += rest * np.uint64(pow(_STEP, p - int(at[a - 1]), 1 << 64))
+        if a < b:
+            sums[a:b] = np.add.reduceat(piece, heads) * down[heads]
     return mixed(sums), np.searchsorted(at, offsets)
 
 

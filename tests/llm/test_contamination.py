@@ -1,10 +1,13 @@
 import random
 import re
 
+import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinark.llm.contamination import find_contamination, without_spans
+from clinark.llm import words
+from clinark.llm.contamination import DOCUMENTS_PER_ITEM_SQL, documents_per_item, find_contamination, without_spans
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -65,3 +68,34 @@ def test_empty_tables(spark, texts):
     assert find_contamination(docs, bench, ["doc_id"]).count() == 0
     one = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_contamination(one, bench, ["doc_id"]).select(F.col("n_hit"), "n_words").collect() == [(0, 2)]
+
+
+@pytest.mark.parametrize("block_chars", [10_000, 60])
+def test_documents_per_item(spark, texts, block_chars):
+    # Made up for the test: whole items within other text, in other case and with other marks between words.
+    docs, items = texts
+    items = [*items, (1, "it is, it"), (20, "È\u0301a \u0661x"), (21, "a_b"), (22, "not there at all")]
+    docs = [*docs, "so \u00abÈ\u0301A\u2014\u0661X\u00bb", "a b", "ab", "a-B a b", None]
+    docs += [f"{docs[3]} {t.upper().replace(' ', ' - ')}\n{t}" for _, t in items if t]
+    found = documents_per_item(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string").repartition(3),
+                               spark.createDataFrame(items, "item_id long, text string"), block_chars=block_chars)
+    said = found.toPandas()
+    plain = duckdb.connect()
+    for name, rows in (("documents", list(enumerate(docs))), ("benchmark", items)):
+        plain.execute(f"CREATE TABLE {name} ({'doc_id' if name == 'documents' else 'item_id'} BIGINT, text VARCHAR)")
+        plain.executemany(f"INSERT INTO {name} VALUES (?, ?)", rows)
+    key = lambda r: (r[0] is None, r)
+    got = sorted(((None if i != i else int(i), int(n)) for i, n in said.itertuples(index=False)), key=key)
+    assert got == sorted(plain.execute(DOCUMENTS_PER_ITEM_SQL).fetchall(), key=key)
+    assert (21, 3) in got and (22, 1) in got and (5, 0) in got
+
+
+def test_very_long_texts_hash_alike_in_pieces(monkeypatch):
+    text = np.frombuffer(("ab " * 9 + "averylongwordindeed" * 3 + " ab  c averylongwordindeed").encode(), np.uint8)
+    offsets = np.array([0, 5, 5, len(text)])
+    whole = words.word_hashes(text, offsets, words.SPACED)
+    words._powers.cache_clear()
+    monkeypatch.setattr(words, "SLICE_BYTES", 7)
+    pieces = words.word_hashes(text, offsets, words.SPACED)
+    words._powers.cache_clear()
+    assert [x.tolist() for x in whole] == [x.tolist() for x in pieces]
