@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinark.operators.components import components
-from clinark.llm.groups import by_group, tiled
+from clinark.llm.groups import connected
 from clinark.llm.near_duplicates import confirmed_groups, likely_links
 from clinark.llm.scan import scan_text
 from clinark.sources.parquet import stored
@@ -176,8 +176,7 @@ def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str =
     places = heads.select(F.col("head").alias("id"), F.explode(F.array(*bands)).alias("band"))
     shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(places.join(shared, "band").join(heads.select(F.col("head").alias("id"), "n_shingles", "tokens"), "id"), "fingerprints")
-    tiles = tiled(met, "band", F.ceil(F.col("n") / TILE_ROWS), "id")
-    clusters = components(by_group(tiles, "tile", "a long, b long", likely_links))
+    clusters = connected(met.withColumn("parts", F.ceil(F.col("n") / TILE_ROWS)).drop("n"), "band", likely_links, "fingerprints")
     groups = confirmed_groups(held, clusters, heads.select(F.col("head").alias("id"), "n_shingles"), "id", "body")
     copies = prints.join(heads.drop("tokens"), ["whole", "n_shingles"]).where("id != head").select("id", "head")
     return components(groups.toDF("id", "head").union(copies))

@@ -7,7 +7,8 @@ keeps similar pairs together whatever the depth), and sends each document to
 the child of its token there.  Nodes still large after ``DEPTH`` levels branch
 on; small ones are compared exhaustively on the tokens.  What may be similar
 forms clusters, and links are then confirmed on the full shingle sets within
-each cluster, in tiles of bounded size.
+each cluster, in parts of bounded size.  A pair at exactly ``PERCENT`` shares
+a compared node with a chance of 99.9 % at least, however deep its nodes lie.
 """
 
 from __future__ import annotations
@@ -17,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinark.operators.components import components
-from clinark.llm.groups import by_group, tiled
+from clinark.llm.groups import connected
 from clinark.llm.scan import scan_text
 from clinark.sources.parquet import stored
 from clinark.llm.words import SPACED, mixed, shingles, slices, word_hashes
@@ -29,13 +29,15 @@ PERCENT = 75
 COORDINATES = 96
 TREES = 12
 DEPTH = 3
-DEEPEST = 12
+DEEPEST = 8
 #: Share of equal tokens from which a pair goes on to the full comparison: over four standard deviations below 75 %.
 LIKELY = 0.55
 NODE_ROWS = 1000
 TILE_ROWS = 1500
 TILE_SHINGLES = 1_500_000
 SECOND_BRANCH = 100 / PERCENT - 1
+#: The same chance below ``DEPTH``, higher so that the few large nodes lose no pairs on their longer way.
+SECOND_BRANCH_BELOW = 0.5
 
 
 def _distinct(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,36 +169,39 @@ def _confirmed(group: pa.Table) -> pa.Table | None:
 
 
 def _small_nodes(members: DataFrame) -> DataFrame:
-    """Branch large nodes further; at last deal those that never shrink into tiles."""
+    """Branch large nodes further; those that never shrink are left to be compared in parts."""
     done = None
     for level in range(DEPTH, DEEPEST):
         small = members.where(F.col("n") <= NODE_ROWS)
         done = small if done is None else done.unionByName(small)
         large = members.where(F.col("n") > NODE_ROWS)
         if large.isEmpty():
-            return tiled(done, "node", F.lit(1), "id")
+            return done
         picks = [F.pmod(F.xxhash64("node", F.lit(b)), F.lit(COORDINATES)).cast("int") for b in (1, 2)]
-        second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < int(1000 * SECOND_BRANCH)
+        second = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(1000)) < int(1000 * SECOND_BRANCH_BELOW)
         child = [F.xxhash64("node", F.lit(b), F.expr("substring(tokens, pick + 1, 1)")) for b in (1, 2)]
         grown = [large.withColumn("pick", p).withColumn("node", c) for p, c in zip(picks, child)]
         grown[1] = large.where(second).withColumn("pick", picks[1]).withColumn("node", child[1])
         below = stored(grown[0].unionByName(grown[1]).drop("pick", "n"), "near-duplicates")
         sizes = below.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         members = stored(below.join(sizes, "node"), "near-duplicates")
-    return tiled(done.unionByName(members), "node", F.ceil(F.col("n") / NODE_ROWS), "id")
+    return done.unionByName(members)
 
 
 def confirmed_groups(documents: DataFrame, clusters: DataFrame, sizes: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Groups of similar documents within clusters of ones that may be similar; both have columns id and component.
 
-    ``sizes`` has the n_shingles of each id.  Full sets are compared, in tiles of bounded size.
+    ``sizes`` has the n_shingles of each id.  Full sets are compared, in parts of bounded size.
     """
     size = clusters.join(sizes, "id").groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / TILE_ROWS), F.ceil(F.sum("n_shingles") / TILE_SHINGLES)).alias("parts"))
-    chosen = clusters.join(size, "component")
-    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).join(chosen, "id")
-    sets = scan_text(texts, "text", ["id", "component", "parts"], "shingles binary", _full_set)
-    return components(by_group(tiled(sets, "component", F.col("parts"), "id"), "tile", "a long, b long", _confirmed))
+    texts = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        return scan_text(texts.join(rows, "id"), "text", rows.columns, "shingles binary", _full_set)
+
+    rows = clusters.join(size, "component").withColumnRenamed("component", "cluster")
+    return connected(rows, "cluster", _confirmed, "near-duplicates", with_sets)
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,7 +226,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     places = heads.select("id", F.explode("nodes").alias("node"))
     shared = places.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(places.join(shared, "node").join(heads.select("id", "n_shingles", "tokens"), "id"), "near-duplicates")
-    clusters = components(by_group(_small_nodes(members), "tile", "a long, b long", likely_links))
+    nodes = _small_nodes(members).withColumn("parts", F.ceil(F.col("n") / NODE_ROWS)).drop("n")
+    clusters = connected(nodes, "node", likely_links, "near-duplicates")
     groups = confirmed_groups(documents, clusters, heads.select("id", "n_shingles"), doc_id, text).withColumnRenamed("id", "head")
 
     joined = sketches.select("id", *same).join(classes, same, "left").join(groups, "head", "left")

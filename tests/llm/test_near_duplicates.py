@@ -1,9 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from clinark.llm import near_duplicates as nd
+from clinark.llm import groups, near_duplicates as nd
 from clinark.operators.components import components
 
 
@@ -57,6 +58,42 @@ def test_large_nodes_and_clusters_are_split(spark, monkeypatch):
     check(spark, corpus())
 
 
+def test_large_groups_of_near_copies_cost_in_proportion(spark, monkeypatch):
+    """All copies end in one group, and few rows are looked at more than once."""
+    compared, plain = [], groups.by_group
+    monkeypatch.setattr(groups, "by_group", lambda df, *rest: (compared.append(df.count()), plain(df, *rest))[1])
+    seen = {}
+    for size in (200, 2000):
+        rows = spark.range(size).select("id", F.lit(1).alias("node"), F.lit(size // 20).cast("long").alias("parts"))
+        compared.clear()
+        found = groups.connected(rows, "node", lambda t: pa.table({"a": t["id"], "b": [t["id"][0].as_py()] * t.num_rows}), "test")
+        assert found.select("component").distinct().collect() == [(0,)] and found.count() == size
+        seen[size] = sum(compared)
+    assert seen[2000] < 11 * seen[200] and seen[200] < 200 * 2
+
+
+def test_connected_equals_all_pairs(spark):
+    """Rows link when they are close, so that most links cross the parts of a group."""
+    rng = random.Random(8)
+    rows = [(k, rng.randrange(3), rng.randrange(400)) for k in range(300)]
+    near = lambda x, y: abs(x - y) <= 2
+
+    def work(t):
+        pairs = [(a, b) for a, x in zip(*(t[c].to_pylist() for c in ("id", "value")))
+                 for b, y in zip(*(t[c].to_pylist() for c in ("id", "value"))) if a > b and near(x, y)]
+        return pa.table({"a": [a for a, _ in pairs], "b": [b for _, b in pairs]}) if pairs else None
+
+    df = spark.createDataFrame(rows, "id long, node int, value int").withColumn("parts", F.lit(6).cast("long"))
+    got = dict(groups.connected(df, "node", work, "test").collect())
+    label = {k: k for k, _, _ in rows}
+    for a, m, x in rows:
+        for b, n, y in rows:
+            if m == n and near(x, y) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = {k: low if v == high else v for k, v in label.items()}
+    assert {k: got.get(k, k) for k in label} == label
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f"), (2, None)],
                                "doc_id long, text string")
