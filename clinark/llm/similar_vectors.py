@@ -3,9 +3,9 @@
 Unit vectors are turned so that their leading dimensions hold most of their
 variance.  Vectors within reach of each other lie in the same or adjacent
 cells of the first two dimensions; cells are compared in tiles of bounded
-size.  A tile first multiplies the leading dimensions and bounds what the rest
-can add by the lengths of the remaining parts; only pairs that can still reach
-the threshold are multiplied in full.
+size.  A tile multiplies the leading dimensions first, then ever more of them,
+and each time bounds what the rest can add by the lengths of the remaining
+parts; it goes on only with vectors that can still reach the threshold.
 """
 
 from __future__ import annotations
@@ -52,19 +52,26 @@ def _compare(axes: np.ndarray, threshold: float):
         near = tile["near"].to_numpy()
         x = np.asarray(tile["vector"].combine_chunks().values, np.float64).reshape(n, -1)
         y = _turned(x, axes)
-        lead = min(LEADING, y.shape[1])
-        rest = np.sqrt((y[:, lead:] ** 2).sum(1))
+        steps = [0]
+        while steps[-1] < y.shape[1]:
+            steps.append(min(max(LEADING, 2 * steps[-1]), y.shape[1]))
+        rests = [np.sqrt((y[:, end:] ** 2).sum(1)) for end in steps]
         x = x / np.linalg.norm(x, axis=1, keepdims=True)
         links, linked = np.zeros(n, np.int64), np.zeros((n, n), bool)
         for a in range(0, n, 256):
             b = slice(a, a + 256)
             # Each pair counts in one tile only: where its parts meet, in the lower cell of the two.
             open_ = (part[b, None] == other) & (other[b, None] == part) & ((near[b, None] & near) == 0)
-            open_ &= y[b, :lead] @ y[:, :lead].T + rest[b, None] * rest >= threshold - SLACK
             columns = np.flatnonzero(open_.any(0))
+            open_ = open_[:, columns]
+            product = np.zeros(open_.shape)
+            for begin, end, rest in zip(steps, steps[1:], rests[1:]):
+                product += y[b, begin:end] @ y[columns, begin:end].T
+                open_ &= product + rest[b, None] * rest[columns] >= threshold - SLACK
+                some = open_.any(0)
+                columns, open_, product = columns[some], open_[:, some], product[:, some]
             if len(columns):
-                full = np.einsum("id,jd->ij", x[b], x[columns], optimize=True) >= threshold
-                linked[b, columns] = full & open_[:, columns]
+                linked[b, columns] = open_ & (np.einsum("id,jd->ij", x[b], x[columns], optimize=True) >= threshold)
         np.fill_diagonal(linked, False)
         links = linked @ times
         if not links.any():

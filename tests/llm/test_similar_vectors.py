@@ -22,12 +22,12 @@ def brute(rows):
     return {i: (links[i], group[i], group[i] == i) for i in links}
 
 
-@pytest.mark.parametrize("tile_rows", [1500, 7])
-def test_equals_all_pairs(spark, monkeypatch, tile_rows):
+@pytest.mark.parametrize("tile_rows, size", [(1500, 6), (7, 6), (40, 45)])
+def test_equals_all_pairs(spark, monkeypatch, tile_rows, size):
     monkeypatch.setattr(sv, "TILE_ROWS", tile_rows)
     rng = np.random.default_rng(4)
-    centres = rng.normal(size=(12, 6))
-    rows = [(i, (centres[i % 12] * rng.uniform(0.1, 5) + rng.normal(size=6) * rng.choice([0, 0.1, 0.25])).tolist(), int(rng.integers(2)))
+    centres = rng.normal(size=(12, size))
+    rows = [(i, (centres[i % 12] * rng.uniform(0.1, 5) + rng.normal(size=size) * rng.choice([0, 0.1, 0.25])).tolist(), int(rng.integers(2)))
             for i in range(150)]
     rows += [(200, None, 1), (201, [0.0] * 6, 1), (202, [1.0, None, 2.0, 0.0, 0.0, 0.0], 1), (203, [float("nan")] + [1.0] * 5, 1), (204, [], 1),
              (205, [1.0, 2.0], 1), (206, [1.0, 2.0], 1), (207, [1.0, 2.0], None), (208, [float("inf")] * 6, 1), (209, [0.0, 1.0], 1), (210, [-0.0, 1.0], 1)]
