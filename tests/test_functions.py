@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 from clinark.functions.dates import lenient_date, require_iso_timestamps, strict_iso_timestamp, utc_date
 from clinark.functions.formatting import format_percent, format_share
 from clinark.functions.scores import all_at_least, symptom_score
-from clinark.functions.text import collapse_whitespace, concat_label, lower_id, title_case_spaces
+from clinark.functions.text import collapse_whitespace, concat_label, lower_id, pack_id, title_case_spaces, unpack_id
 
 
 def _one_col(spark, values, type_="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {type_}")
 
 
+def test_packed_ids_are_short_and_restore_any_text(spark):
+    uuid = "0f5d2c1e-9a3b-4c7d-8e6f-001122334455"
+    values = [uuid, uuid.upper(), uuid + "\n", uuid.replace("-", ""), "p1", "", " é", None]
+    rows = _one_col(spark, values).select("v", pack_id("v").alias("packed")).select("v", "packed", unpack_id("packed").alias("back")).collect()
+    assert [r.back for r in rows] == values
+    assert len(rows[0].packed) == 17 and len({r.packed for r in rows}) == len(values)
+
+
 def test_lenient_date(spark):
     values = ["junk", "01/02/2020", "2020", "2020-02", " 2020-1-5 ", "2020-01-02T23:30:00Z",
               "2020-01-02 10:00", "2020-02-30", "", "TBD", None]
