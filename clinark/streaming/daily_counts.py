@@ -27,13 +27,18 @@ def daily_distinct_medications(cleaned: DataFrame) -> DataFrame:
     return pairs.groupBy("start_date").agg(F.count(F.lit(1)).alias("distinct_medications"))
 
 
+def as_one_part(counts: DataFrame) -> DataFrame:
+    """The finished counts in one partition; ``coalesce`` would have one task do the counting as well."""
+    return counts.repartition(1)
+
+
 def start_daily_counts_stream(spark: SparkSession, source_dir: str, result_dir: str,
                               checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
     counts = daily_distinct_medications(clean_medications(raw_stream(spark, source_dir,
                                                                      "medications")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
+        as_one_part(batch).write.mode("overwrite").parquet(os.path.join(result_dir, f"batch={batch_id}"))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint_dir)

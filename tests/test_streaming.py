@@ -7,7 +7,7 @@ from clinark.plans.cleaning import clean_encounters, clean_medications
 from clinark.plans.reports import medications_over_time
 from clinark.schemas import CLEAN_SCHEMAS
 from clinark.streaming.cleaning import run_cleaning_stream_once
-from clinark.streaming.daily_counts import read_daily_counts, run_daily_counts_once
+from clinark.streaming.daily_counts import as_one_part, read_daily_counts, run_daily_counts_once
 
 from .factories import encounter, medication, raw
 
@@ -60,3 +60,10 @@ def test_daily_counts_update_old_days(spark, scratch):
     want = medications_over_time(clean_medications(batches[0].unionByName(batches[1]))).collect()
     assert got == want
     assert [tuple(r)[1] for r in got] == [1, 2, 1]
+
+
+def test_days_are_counted_by_many_tasks_before_they_become_one_file(spark):
+    one = as_one_part(spark.range(100, numPartitions=8))
+    assert one.rdd.getNumPartitions() == 1
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Coalesce" not in plan
