@@ -18,9 +18,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import pack_id, unpack_id
 from ..operators.joins import join_with_suffixes
 from .combine import MEDICATION_CONDITION_KEYS
 from .combine import join_medications_conditions as _step1
+from .combine import with_ids
 
 DRAFT_ENCOUNTER_KEYS = ["patient_id", "start_date", "stop_date", "encounter_id", "payer"]
 
@@ -63,8 +65,10 @@ def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
 
     All joins but the last can split a patient or visit with very many
     prescriptions.  The last matches NULL keys too, and which of those the
-    chain holds is only known once it is built.
+    chain holds is only known once it is built.  Identifiers are packed until
+    the joins are done.
     """
+    cleaned = {name: with_ids(df, pack_id) for name, df in cleaned.items()}
     step = join_with_suffixes(cleaned["medications"], cleaned["conditions"],
                               MEDICATION_CONDITION_KEYS, how="full", split=True)
     # Patient-keyed steps use the skew-splittable form: one patient may own
@@ -77,4 +81,4 @@ def null_safe_outer_chain(cleaned: Mapping[str, DataFrame]) -> DataFrame:
         step = join_with_suffixes(step, cleaned[name], ["patient_id"], how="full", split=True,
                                   left_keys=ids)
         ids = ids.unionByName(cleaned[name].select("patient_id"))
-    return join_with_suffixes(cleaned["encounters"], step, DRAFT_ENCOUNTER_KEYS, how="full")
+    return with_ids(join_with_suffixes(cleaned["encounters"], step, DRAFT_ENCOUNTER_KEYS, how="full"), unpack_id)

@@ -37,6 +37,10 @@ def test_reports_prune_wide_columns(spark):
         assert unused not in plan, unused
 
 
+def test_ids_are_packed_for_the_draft_joins(spark):
+    assert "unhex(" in _plan(runs.null_safe_outer_chain(spark, data_dir("sf0.001")))
+
+
 def test_patient_joins_run_as_left_outer_joins(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
