@@ -282,3 +282,10 @@ def test_a_large_file_in_a_folder_is_read_by_several_tasks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_csv_files_hold_a_limited_number_of_rows(spark, scratch):
+    path = os.path.join(scratch, "numbers")
+    csv_sink(spark.range(5).coalesce(1), path, rows_per_file=2)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert sorted(r.id for r in csv_scan(spark, path, T.StructType().add("id", "long")).collect()) == [0, 1, 2, 3, 4]
