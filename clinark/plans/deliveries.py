@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.text import pack_id, unpack_id
 from ..sources.parquet import parquet_scan, parquet_sink
+from .combine import with_ids
 
 INSERT, DELETE = "insert", "delete"
 
@@ -21,7 +23,8 @@ INSERT, DELETE = "insert", "delete"
 def _balance(parts: list[tuple[DataFrame, object]], columns: list[str]) -> DataFrame:
     """Distinct rows and ``copies``, the sum of what each part counts them as; rows that come to 0 are left out."""
     counted = [df.select(*columns, F.lit(n).cast("bigint").alias("copies") if isinstance(n, int) else n.alias("copies")) for df, n in parts]
-    return reduce(DataFrame.unionByName, counted).groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    packed = with_ids(reduce(DataFrame.unionByName, counted), pack_id)
+    return with_ids(packed.groupBy(*columns).agg(F.sum("copies").alias("copies")).where("copies != 0"), unpack_id)
 
 
 def table_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:

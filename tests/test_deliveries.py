@@ -77,3 +77,10 @@ def test_a_further_delivery_concerns_its_days_only(spark, scratch):
     for _ in range(2):
         daily_sketches.store_daily_summaries(start(day(3, "c"), day(3, "b")), folder, delivery=1)
         assert count() == {(1, 2): (1, 1), (1, 3): (3, 1), (3, 9): (2, 1)}
+
+
+def test_ids_are_packed_while_rows_are_counted(spark):
+    earlier = spark.createDataFrame([("p", 1)], "patient_id string, n int")
+    changes = deliveries.table_changes(earlier, earlier.limit(0))
+    assert [tuple(r) for r in changes.collect()] == [("p", 1, "delete", 1)]
+    assert "unhex(" in changes._jdf.queryExecution().executedPlan().toString()
