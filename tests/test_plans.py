@@ -82,6 +82,27 @@ def test_hot_patient_partition_is_split(spark):
     assert "SortMergeJoin(skew=true) [patient_id" in final
 
 
+def test_tables_are_shuffled_once_for_the_wide_table(spark, scratch):
+    from clinark.plans import combine, jobs
+    from clinark.schemas import RAW_TABLES
+
+    from .factories import medication, patient, raw
+
+    made_up = dict(medications=[medication("p", "e")], patients=[patient("p")])
+    stored = jobs.write_cleaned(spark, {n: raw(spark, n, made_up.get(n, [])) for n in RAW_TABLES}, scratch, csv_export=False)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        plan = _plan(combine.combine_cleaned(stored))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    # Conditions, encounters, symptoms and people are each joined and searched for unmatched rows after one shuffle.
+    assert plan.count("ReusedExchange") == 4
+    assert plan.count(" Exchange hashpartitioning") == 12 + 4
+
+
 def test_single_partition_steps_only_see_aggregated_rows(spark):
     # Everything funnelled into one partition must already be reduced to one
     # row per group (or be a bounded top-k), never raw table rows.
