@@ -16,8 +16,12 @@ def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 def parquet_sink(df: DataFrame, path: str, mode: str = "overwrite",
                  partition_by: list[str] | None = None) -> None:
-    """Write Parquet into ``path``; overwrite mode replaces earlier contents."""
-    writer = df.write.mode(mode)
+    """Write Parquet into ``path``; overwrite mode replaces earlier contents.
+
+    Files are compressed with zstd, which halves identifiers of random digits;
+    Spark's default codec hardly shortens them.
+    """
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -289,3 +289,10 @@ def test_csv_files_hold_a_limited_number_of_rows(spark, scratch):
     csv_sink(spark.range(5).coalesce(1), path, rows_per_file=2)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
     assert sorted(r.id for r in csv_scan(spark, path, T.StructType().add("id", "long")).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_parquet_files_are_compressed_with_zstd(spark, scratch):
+    from clinark.sources.parquet import parquet_sink
+
+    parquet_sink(spark.range(3), f"{scratch}/ids")
+    assert [f for f in os.listdir(f"{scratch}/ids") if f.endswith(".zstd.parquet")]
