@@ -125,19 +125,18 @@ def duplicate_row_count(df: DataFrame) -> DataFrame:
 
 
 def wide_duplicate_row_count(df: DataFrame) -> DataFrame:
-    """Columns, rows, distinct rows and repeats of a wide, mostly distinct table, exactly.
+    """Columns, rows, distinct rows and repeats of a wide, mostly distinct table.
 
-    Equal rows have equal hashes, so a row whose hash occurs once is distinct.
-    Only hashes are shuffled for those; whole rows are compared where a hash
-    repeats.  The table is read twice, so pass a stored one.
+    Rows are told apart by the SHA-256 digest of all their values, for which no
+    two texts with equal digests are known, so 32 bytes a row are shuffled
+    however wide the table is.  NULL equals NULL, NaN equals NaN and -0.0 equals 0.0.
     """
-    hashed = df.select("*", F.xxhash64(*[_q(c) for c in df.columns]).alias("__hash"))
-    groups = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__n"))
-    repeated = hashed.join(groups.where("__n > 1"), "__hash", "left_semi").drop("__hash").distinct()
-    counts = groups.agg(F.sum("__n").alias("rows"), F.count_if(F.col("__n") == 1).alias("kinds")).union(
-        repeated.agg(F.lit(0).cast("bigint"), F.count(F.lit(1))))
-    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return counts.agg(total("rows").alias("row_count"), total("kinds").alias("distinct_rows")).select(
+    values = [(_q(f.name) + F.lit(0.0) if isinstance(f.dataType, _FLOATING) else _q(f.name)).alias(f"c{i}")
+              for i, f in enumerate(df.schema.fields)]
+    digests = df.select(F.unhex(F.sha2(F.to_json(F.struct(*values)), 256)).alias("digest"))
+    groups = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("n"))
+    return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
+                      F.count(F.lit(1)).alias("distinct_rows")).select(
         F.lit(len(df.columns)).alias("column_count"), "row_count", "distinct_rows",
         (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows"))
 

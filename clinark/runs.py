@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import require_iso_timestamps, strict_iso_timestamp
+from .functions.text import pack_id
 from .operators import profiling
 from .operators.ordering import first_rows as _first_rows
 from .operators.ordering import row_index as _row_index
@@ -170,7 +171,10 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str, out: str | None =
 
 
 def join_duplicate_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Whole-row repeats after each join of the wide table; each join's result is stored for the next."""
+    """Whole-row repeats after each join of the wide table; each join's result is stored for the next.
+
+    Identifiers stay packed in these results: equal ones have equal bytes.
+    """
     out_dir = _out(spark, out, "join_duplicate_rows")
 
     def keep(name: str, df: DataFrame) -> DataFrame:
@@ -178,7 +182,8 @@ def join_duplicate_rows(spark: SparkSession, folder: str, out: str | None = None
         _parquet_sink(df, path)
         return _parquet_read(spark, path, df.schema)
 
-    cleaned = jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False)
+    cleaned = {name: combine.with_ids(df, pack_id) for name, df in
+               jobs.write_cleaned(spark, load_all_raw(spark, folder), out_dir, csv_export=False).items()}
     return _union(*[profiling.wide_duplicate_row_count(df).select(F.lit(name).alias("table_name"), "*")
                     for name, df in combine.join_steps(cleaned, keep).items()])
 

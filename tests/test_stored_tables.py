@@ -137,3 +137,11 @@ def test_command_line_writes_reports_of_the_stored_table(spark, scratch, capsys)
     assert "distinct_patients\t1\n" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["clean", "--out", scratch])
+
+
+def test_wide_duplicates_shuffle_digests_only(spark):
+    # Made-up rows that differ only in where a value stands, or in NULL against text.
+    rows = [("a", None), (None, "a"), ("a", ""), ("a", "null"), ("", "a"), ("a", None), ('a","c1":"', None)]
+    counted = wide_duplicate_row_count(spark.createDataFrame(rows, "x string, y string"))
+    assert tuple(counted.first()) == (2, 7, 6, 1)
+    assert "Join" not in counted._jdf.queryExecution().executedPlan().toString()
