@@ -73,6 +73,26 @@ def test_a_stopped_refresh_is_not_seen_and_batches_follow_each_other(spark, scra
         refresh.refresh_wide_table(spark, {"patients": start["patients"]}, scratch, 3)
 
 
+def test_rows_of_patients_outside_the_batches_are_not_shuffled(spark, scratch):
+    # Made-up patients, two of them with a later prescription.
+    ids = [f"p{i}" for i in range(300)]
+    start = small(spark, patients=[patient(i) for i in ids], encounters=[encounter(f"e{i}", i) for i in ids])
+    refresh.start_wide_table(spark, start, scratch)
+    late = {"medications": raw(spark, "medications", [medication(i, f"e{i}") for i in ids[:2]])}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for many patients
+    try:
+        table = refresh.refresh_wide_table(spark, late, scratch, 1)
+        assert rows(table) == rows(combine.combine_cleaned(cleaning.clean_all(start | late)))
+        marked = refresh._with_filter(spark.read.parquet(os.path.join(scratch, "wide")), spark.createDataFrame([("p0",), ("p1",)], refresh.PATIENTS))
+        listed = {r.patient_id for r in marked.where("listed").select("patient_id").distinct().collect()}
+        assert {"p0", "p1"} <= listed and len(listed) < 10
+        kept = table._jdf.queryExecution().optimizedPlan().toString()
+        assert kept.count("Union") == 1 and "strategy=broadcast" in kept
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_required_ids_keep_ongoing_prescriptions(spark, scratch):
     tables = load_all_raw(spark, data_dir("odd"))
     c = cleaning.clean_all(tables, cleaning.REQUIRED_IDS)
