@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import math
 import os
+import tracemalloc
 import uuid
 import zipfile
 from collections import Counter
@@ -244,6 +245,20 @@ def test_workbook_batches_are_bounded():
     assert sum((b["CODE"] for b in batches), []) == list(range(2, 12))
 
 
+def test_workbook_rows_are_not_kept_after_their_batch():
+    from clinark.sources.excel import decode_workbook_batches
+
+    body = HEADER + "".join(f'<row r="{r}"><c r="C{r}"><v>{r}</v></c></row>' for r in range(2, 40_002))
+    batches = decode_workbook_batches(_xlsx([body]), ["CODE"], ["bigint"], batch_rows=4_000)
+    tracemalloc.start()
+    try:
+        held = [tracemalloc.get_traced_memory()[0] for _ in batches]
+    finally:
+        tracemalloc.stop()
+    assert len(held) == 10
+    assert held[-1] - held[1] < 500_000
+
+
 def test_csv_columns_are_found_by_name(spark, scratch):
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.IntegerType())])
     for name, text in (("one", "b,x,a\n1,,left\n"), ("same", "b,x,a\n2,y,right\n"), ("other", "a,b,x\nup,3,\n"), ("less", "a\n1\n")):
